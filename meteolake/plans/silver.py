@@ -14,6 +14,7 @@ from meteolake.operators.quality import null_violations, quality_gate, range_vio
 from meteolake.operators.transforms import union_silver_feeds as union_feeds
 from meteolake.schemas import SILVER_PARTITIONS, SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, use_utc
+from meteolake.sinks.files import planned_files
 from meteolake.sources.lake import read_silver
 from meteolake.sources.tables import read_table
 
@@ -92,19 +93,20 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
 
 
 def compact_partitions_job(spark: SparkSession, silver: DataFrame, table_root: str,
-                           by=SILVER_PARTITIONS, max_records_per_file: int = 5_000_000) -> str:
+                           by=SILVER_PARTITIONS, max_records_per_file: int = 2_000_000) -> str:
     """Rewrite Silver into a few large files per partition.
 
     The rows go to a new hidden version folder.  Only when every file is
     committed is a pointer to it published (written under a temporary name,
     then renamed), so readers see either the old or the new version, never
-    a partial rewrite.  Rows are rebalanced by the partition columns:
-    adaptive execution merges small partitions and splits hot ones, and
-    ``maxRecordsPerFile`` bounds each file.  Returns the new version folder.
+    a partial rewrite.  The number of files of each folder is planned from
+    its row count (see ``planned_files``), so hot folders are split across
+    tasks and ``maxRecordsPerFile`` bounds each file.  Returns the new
+    version folder.
     """
     vid = uuid.uuid4().hex[:12]
     target = f"{table_root}/_v{vid}"
-    silver.hint("rebalance", *by).write.mode("errorifexists") \
+    planned_files(silver, by, max_records_per_file).write.mode("errorifexists") \
         .option("maxRecordsPerFile", max_records_per_file).partitionBy(*by).parquet(target)
     pointer = f"{CURRENT}_{int(time.time() * 1000):015d}_{vid}"
     tmp, fs = _fs(spark, f"{table_root}/_tmp{pointer}")

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meteolake.schemas import SILVER_PARTITIONS
 
+ROWS_PER_FILE = 2_000_000
+
+
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def _balanced(df: DataFrame, by) -> DataFrame:
     """Rebalance rows by the partition columns before a partitioned write.
@@ -17,6 +26,35 @@ def _balanced(df: DataFrame, by) -> DataFrame:
     return df.hint("rebalance", *by) if by else df
 
 
+def by_bounded_folders(df: DataFrame, by) -> DataFrame:
+    """Spread output folders over the shuffle partitions, one task per folder.
+
+    For tables whose folders are bounded by construction (Gold: one folder
+    per report date holds cities x 24 rows), so no folder can overload its
+    task; each folder gets one file and folders are written in parallel.
+    """
+    return df.repartition(_tasks(df), *by)
+
+
+def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Plan an exact file count per output folder, then spread the work.
+
+    Rows per folder are counted first (one row per folder, a partial
+    aggregation).  A folder with ``n`` rows is cut into
+    ``ceil(n / rows_per_file)`` slices by a hash of each row, and rows are
+    shuffled by (folder, slice): a hot folder is spread over many tasks,
+    small folders share tasks, and each folder ends up with as few files as
+    its size allows.  The slice of a row depends only on its values, so a
+    retried task writes the same rows.
+    """
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(counts[c]) for c in by])
+    joined = df.join(counts, cond).select(df["*"], counts["_rows"])
+    slices = F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1))
+    sliced = joined.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), slices))
+    return sliced.repartition(_tasks(df), *by, "_slice").drop("_rows", "_slice")
+
+
 def append_partitioned(df: DataFrame, path: str, by=SILVER_PARTITIONS) -> None:
     """Append rows to a Parquet table laid out by ``by`` (Silver layout)."""
     _balanced(df, by).write.mode("append").partitionBy(*by).parquet(path)
@@ -30,7 +68,7 @@ def overwrite_partitioned(df: DataFrame, path: str, by=("report_date",),
     the partitions present in ``df`` and leaves the others untouched.
     """
     mode = "dynamic" if dynamic else "static"
-    _balanced(df, by).write.mode("overwrite").option("partitionOverwriteMode", mode) \
+    by_bounded_folders(df, by).write.mode("overwrite").option("partitionOverwriteMode", mode) \
         .partitionBy(*by).parquet(path)
 
 
