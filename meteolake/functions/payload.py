@@ -28,9 +28,16 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, PAYLOAD_SCHEMA)
 
 
-def payload_fields(parsed: Column) -> list[Column]:
-    """The payload struct expanded into its five top-level fields."""
-    return [parsed.getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA.fields]
+def payload_fields(text: Column) -> Column:
+    """The payload of JSON text as five columns: ``name, dt, main, weather, cod``.
+
+    A generator over a one-element array: the document is parsed once per
+    row.  (Selecting each field of a ``from_json`` struct lets the optimizer
+    split the parse into one pruned parse per field, and a filter on ``cod``
+    would parse a further time.)  A row whose text does not parse gets nulls
+    in every field; no row is dropped.
+    """
+    return F.inline(F.array(parse_payload(text)))
 
 
 def is_json_object(text: Column) -> Column:
@@ -41,9 +48,10 @@ def is_json_object(text: Column) -> Column:
     """
     probe = F.from_json(text, _PROBE_SCHEMA,
                         {"columnNameOfCorruptRecord": _CORRUPT})
-    return F.coalesce(
-        text.isNotNull() & probe.isNotNull() & probe.getField(_CORRUPT).isNull(),
-        F.lit(False))
+    # One reference to the probe, so the text is parsed once: a null probe
+    # (null or empty text) becomes a struct carrying a corrupt marker.
+    marked = F.coalesce(probe, F.struct(F.lit("").alias(_CORRUPT)))
+    return marked.getField(_CORRUPT).isNull()
 
 
 def top_level_text(text: Column, field: str) -> Column:

@@ -14,17 +14,15 @@ def dropped_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is "unparseable" when the value is not one JSON object, else
     "bad_status"; ``status_text`` is the top-level ``cod`` as text.
     """
-    text = decode_utf8(F.col("value"))
-    x = messages.select(
+    text = messages.select("partition", "offset", decode_utf8(F.col("value")).alias("text"))
+    # Only the status is parsed for every message; the validity check and
+    # the status text are computed for the dropped ones alone.
+    dropped = text.filter(~F.coalesce(parse_payload(F.col("text")).getField("cod") == 200, F.lit(False)))
+    ok = is_json_object(F.col("text"))
+    return dropped.select(
         "partition", "offset",
-        is_json_object(text).alias("ok"),
-        parse_payload(text).getField("cod").alias("cod"),
-        top_level_text(text, "cod").alias("cod_text"),
-    )
-    return x.filter(~F.coalesce(F.col("cod") == 200, F.lit(False))).select(
-        "partition", "offset",
-        F.when(F.col("ok"), F.lit("bad_status")).otherwise(F.lit("unparseable")).alias("reason"),
-        F.when(F.col("ok"), F.col("cod_text")).alias("status_text"),
+        F.when(ok, F.lit("bad_status")).otherwise(F.lit("unparseable")).alias("reason"),
+        F.when(ok, top_level_text(F.col("text"), "cod")).alias("status_text"),
     )
 
 

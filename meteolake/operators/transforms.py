@@ -7,9 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import (
-    date_parts, decode_utf8, epoch_to_timestamp, parse_payload, payload_fields,
-)
+from meteolake.functions import date_parts, decode_utf8, epoch_to_timestamp, payload_fields
 
 POSITION = ("partition", "offset")
 
@@ -19,8 +17,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> Dat
 
     ``keep`` names message columns carried alongside (its position by default).
     """
-    parsed = parse_payload(decode_utf8(F.col("value")))
-    return messages.select(*keep, *payload_fields(parsed))
+    return messages.select(*keep, payload_fields(decode_utf8(F.col("value"))))
 
 
 def filter_success(df: DataFrame, column: str = "cod", ok: int = 200) -> DataFrame:
