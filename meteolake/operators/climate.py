@@ -259,7 +259,10 @@ def gap_filled_hourly_series(r: DataFrame) -> DataFrame:
 
     Hours with readings carry their mean; each gap between two reading hours
     is generated from that pair and filled by linear interpolation in time.
-    The window runs over city-hours, bounded by the calendar.
+    The window runs over city-hours, bounded by the calendar.  A gap is
+    generated in blocks of a day: the blocks are spread over tasks before
+    their hours are generated, so a long gap neither builds one huge array
+    nor lands in one task.
     """
     h = city_hour_means(r)
     w = Window.partitionBy("city").orderBy("report_hour")
@@ -267,13 +270,19 @@ def gap_filled_hourly_series(r: DataFrame) -> DataFrame:
              .withColumn("next_mean", F.lead("hour_mean").over(w))
     observed = pairs.select("city", "report_hour", F.col("hour_mean").alias("temp"),
                             F.lit(False).alias("filled"))
-    gaps = pairs.filter(F.col("next_hour") > F.col("report_hour") + F.expr("INTERVAL 1 HOUR"))
-    span = (F.unix_seconds("next_hour") - F.unix_seconds("report_hour")) / 3600
-    gaps = gaps.withColumn("k", F.explode(F.sequence(F.lit(1), (span - 1).cast("int"))))
-    filled = gaps.select(
+    span = ((F.unix_seconds("next_hour") - F.unix_seconds("report_hour")) / 3600).cast("bigint")
+    gaps = pairs.filter(F.col("next_hour") > F.col("report_hour") + F.expr("INTERVAL 1 HOUR")) \
+        .withColumn("span", span)
+    blocks = gaps.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                           F.expr("(span - 2) div 24")))) \
+        .repartition("city", "report_hour", "block")
+    hours = blocks.withColumn("k", F.explode(F.sequence(
+        F.col("block") * 24 + 1, F.least(F.col("block") * 24 + 24, F.col("span") - 1))))
+    filled = hours.select(
         "city",
-        (F.col("report_hour") + F.make_dt_interval(hours=F.col("k"))).alias("report_hour"),
-        (F.col("hour_mean") + (F.col("next_mean") - F.col("hour_mean")) * F.col("k") / span).alias("temp"),
+        F.timestamp_seconds(F.unix_seconds("report_hour") + F.col("k") * 3600).alias("report_hour"),
+        (F.col("hour_mean") + (F.col("next_mean") - F.col("hour_mean")) * F.col("k") / F.col("span"))
+        .alias("temp"),
         F.lit(True).alias("filled"))
     return observed.unionByName(filled)
 
