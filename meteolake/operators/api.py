@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import is_json_object, top_level_text
@@ -64,17 +64,41 @@ def _normalised(column: str):
     return F.lower(F.regexp_replace(F.col(column), _SPACE, ""))
 
 
-def query_name_mismatches(responses: DataFrame) -> DataFrame:
-    """Poll-list names that differ from the name the API returned."""
+def returned_names(responses: DataFrame) -> DataFrame:
+    """``city_query, name`` of successful responses whose body has a string name."""
     v = F.try_parse_json(F.col("body"))
     name_v = F.try_variant_get(v, "$.name", "variant")
-    ok = successful_responses(responses).select(
+    return successful_responses(responses).select(
         "city_query",
         F.when(F.schema_of_variant(name_v) == "STRING",
                F.try_variant_get(v, "$.name", "string")).alias("name"),
         F.schema_of_variant(v).startswith("OBJECT").alias("is_obj"),
-    ).filter(F.col("is_obj") & F.col("name").isNotNull()
-             & (F.col("city_query") != F.col("name")))
+    ).filter(F.col("is_obj") & F.col("name").isNotNull()).drop("is_obj")
+
+
+def city_alias_map(responses: DataFrame) -> DataFrame:
+    """The canonical city name behind each poll-list spelling.
+
+    For every ``city_query`` the name the API returned most often (ties to
+    the smaller name in code-point order), how many successful responses
+    named a city, how many different names came back and the canonical
+    name's share.  Lets the poll list be cleaned and joins by city name be
+    made through the canonical spelling.
+    """
+    counts = returned_names(responses).groupBy("city_query", "name").agg(
+        F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("city_query").orderBy(F.col("n").desc(), F.col("name").asc())
+    top = counts.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1)
+    totals = counts.groupBy("city_query").agg(
+        F.sum("n").alias("responses"), F.count(F.lit(1)).alias("name_variants"))
+    return top.join(totals, "city_query").select(
+        "city_query", F.col("name").alias("canonical_name"), "responses", "name_variants",
+        (F.col("n") / F.col("responses")).alias("canonical_share"))
+
+
+def query_name_mismatches(responses: DataFrame) -> DataFrame:
+    """Poll-list names that differ from the name the API returned."""
+    ok = returned_names(responses).filter(F.col("city_query") != F.col("name"))
     return ok.groupBy("city_query", "name").agg(F.count(F.lit(1)).alias("responses")).select(
         "city_query", "name",
         F.when(_normalised("city_query") == _normalised("name"), F.lit("case_or_space"))

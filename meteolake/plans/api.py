@@ -37,3 +37,8 @@ def response_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.api_latency_quantiles(_responses(spark, tables_dir))
+
+
+def city_alias_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical API name for each poll-list spelling of a city."""
+    return ops.city_alias_map(_responses(spark, tables_dir))

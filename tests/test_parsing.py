@@ -60,3 +60,16 @@ def test_monitor_never_fails(spark):
     lines = [r.line for r in monitor_lines(parse_messages(msgs)).orderBy("offset").collect()]
     assert lines == ["Kyiv | 10.5°C | 00:00:00", "Unknown city | ??°C | no time",
                      "Unknown city | ??°C | no time", " | ??°C | 00:01:00", "N | NaN°C | 01:01:01"]
+
+
+def test_city_alias_map(spark):
+    from meteolake.operators.api import city_alias_map
+    # Made-up poll results: three spellings of one city and one unrelated failure.
+    rows_ = [(1, "Kyiv", 200, rows.payload("Kyiv")), (2, " kyiv\t", 200, rows.payload("Kyiv")),
+             (3, "Kyiv", 200, rows.payload("Kyiv")), (4, "Kyiv", 200, rows.payload("Kiev")),
+             (5, "Lviv", 404, '{"cod":"404","message":"city not found"}'),
+             (6, "Lviv", 200, '{"name": 5}')]
+    df = spark.createDataFrame(rows_, "request_id bigint, city_query string, status int, body string")
+    got = {r.city_query: (r.canonical_name, r.responses, r.name_variants, r.canonical_share)
+           for r in city_alias_map(df).collect()}
+    assert got == {"Kyiv": ("Kyiv", 3, 2, 2 / 3), " kyiv\t": ("Kyiv", 1, 1, 1.0)}
