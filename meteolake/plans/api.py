@@ -4,11 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from meteolake.operators import api as ops
-from meteolake.session import use_utc
+from meteolake.session import path_exists, use_utc
+from meteolake.sinks.files import append_table, publish_messages
 from meteolake.sources.tables import read_table
 
 
+def land_responses_job(spark: SparkSession, responses: DataFrame, landing_path: str) -> DataFrame:
+    """Land accepted poll responses as raw documents, one per object key.
+
+    Rows go to the landing table (``object_key, last_modified, size_bytes,
+    body``, partitioned by landing date) that the gated batch ingest reads.
+    Keys already landed are skipped, so a rerun lands nothing twice.
+    Returns the newly landed rows.
+    """
+    docs = ops.landed_documents(responses).withColumn("landed_on", F.to_date("last_modified"))
+    if path_exists(spark, landing_path):
+        existing = spark.read.parquet(landing_path).select("object_key")
+        docs = docs.join(existing, "object_key", "left_anti")
+    append_table(docs, landing_path, by=("landed_on",))
+    return docs
+
+
+def publish_responses_job(spark: SparkSession, responses: DataFrame, failures_path: str,
+                          fmt: str = "kafka", options: dict[str, str] | None = None,
+                          path: str | None = None) -> None:
+    """Publish every status-200 response as one message; report the others.
+
+    Messages go to the topic (``fmt="kafka"`` with the caller's options) or
+    to files of the same ``key, value`` layout; failed polls are appended
+    to ``failures_path`` with their status and the API's message.
+    """
+    publish_messages(ops.publish_responses(responses), fmt, options, path)
+    append_table(ops.failed_responses(responses), failures_path)
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "api_responses")
