@@ -57,8 +57,9 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 def arrival_counts(payload_rows: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Messages per UTC arrival date: all, kept (cod 200) and late kept ones."""
     kept = F.coalesce(F.col("cod") == 200, F.lit(False))
+    # Compared in microseconds: a message 3600.5 s after its observation is late.
     late = kept & F.col("dt").isNotNull() & (
-        F.unix_seconds(F.col("timestamp")) - F.col("dt") > late_seconds)
+        F.unix_micros(F.col("timestamp")) - F.col("dt") * 1_000_000 > late_seconds * 1_000_000)
     return payload_rows.groupBy(F.to_date("timestamp").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(kept).alias("kept"),

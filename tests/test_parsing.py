@@ -73,3 +73,16 @@ def test_city_alias_map(spark):
     got = {r.city_query: (r.canonical_name, r.responses, r.name_variants, r.canonical_share)
            for r in city_alias_map(df).collect()}
     assert got == {"Kyiv": ("Kyiv", 3, 2, 2 / 3), " kyiv\t": ("Kyiv", 1, 1, 1.0)}
+
+
+def test_arrival_counts_lateness_is_exact(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from meteolake.operators.topic import arrival_counts
+    t = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    dt = int(t.timestamp())
+    msgs = rows.messages(spark, [rows.payload(dt=dt)], ts=t + timedelta(seconds=3600, microseconds=1)) \
+        .unionByName(rows.messages(spark, [rows.payload(dt=dt)], ts=t + timedelta(seconds=3600))) \
+        .unionByName(rows.messages(spark, [rows.payload(dt=dt, cod=404)], ts=t + timedelta(hours=5)))
+    r = arrival_counts(parse_messages(msgs, keep=("timestamp",))).collect()[0]
+    assert (r.messages, r.kept, r.late) == (3, 2, 1)
