@@ -157,7 +157,11 @@ def temperature_outliers(r: DataFrame, min_readings: int = 10, sigmas: float = 3
     back is left to adaptive execution (broadcast when small, skew-split
     sort-merge otherwise).
     """
-    keyed = r.withColumns({"year": F.year(T), "month": F.month(T)})
+    # Stating the join keys' non-null filter up front keeps both uses of
+    # ``keyed`` identical, so the deduplicating shuffle is computed once and
+    # reused instead of running twice.
+    keyed = r.withColumns({"year": F.year(T), "month": F.month(T)}).filter(
+        F.col("year").isNotNull() & F.col("month").isNotNull())
     stats = keyed.groupBy("city", "year", "month").agg(
         F.count(F.lit(1)).alias("n"),
         mean_of("temperature").alias("month_mean"),
