@@ -14,6 +14,15 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("status") == 200)
 
 
+def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Successful responses (status 200) and the failure report of the rest.
+
+    The two filters are complementary and null-safe: a timeout (null
+    status) is a failure.
+    """
+    return successful_responses(responses), failed_responses(responses)
+
+
 def publish_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses as unkeyed topic messages (``key, value``)."""
     return successful_responses(responses).select(

@@ -96,3 +96,15 @@ def publish_messages(messages: DataFrame, fmt: str = "kafka",
         w.save()
     else:
         w.mode("append").save(path)
+
+
+def land_raw_json(docs: DataFrame, path: str) -> None:
+    """Land raw documents as JSON Lines, one folder per landing date.
+
+    Each line holds ``object_key, last_modified, size_bytes, body`` (the
+    document text escaped inside ``body``), so documents keep their names
+    without one file per document.  Read back with ``read_landed_json``.
+    """
+    docs.select("object_key", "last_modified", "size_bytes", "body") \
+        .withColumn("landed_on", F.to_date("last_modified")) \
+        .write.mode("append").partitionBy("landed_on").json(path)
