@@ -23,6 +23,7 @@ HOUR_KEY = ["city", "report_date", "report_hour"]
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
+    jobs.use_rocksdb_state(spark)
     return table_message_stream(spark, tables_dir)
 
 
