@@ -16,6 +16,12 @@ from meteolake.schemas import PAYLOAD_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PROBE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
+# Parsing with a corrupt-record column makes a document that is not one
+# complete JSON object (truncated, empty, an array) give null in every field,
+# while a well-formed document with a mistyped value keeps its other fields.
+_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+PAYLOAD_COLUMNS = [f.name for f in PAYLOAD_SCHEMA.fields]
 
 
 def decode_utf8(value: Column) -> Column:
@@ -24,18 +30,23 @@ def decode_utf8(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """JSON text to the typed payload struct (see ``PAYLOAD_SCHEMA``)."""
-    return F.from_json(text, PAYLOAD_SCHEMA)
+    """JSON text to the typed payload struct (see ``PAYLOAD_SCHEMA``).
+
+    The struct also carries ``_corrupt_record``, set when the text is not a
+    well-formed document or a value has the wrong type.
+    """
+    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def payload_fields(text: Column) -> Column:
-    """The payload of JSON text as five columns: ``name, dt, main, weather, cod``.
+    """The payload of JSON text as columns ``name, dt, main, weather, cod``
+    plus ``_corrupt_record`` (drop it, or use it to spot bad documents).
 
     A generator over a one-element array: the document is parsed once per
     row.  (Selecting each field of a ``from_json`` struct lets the optimizer
     split the parse into one pruned parse per field, and a filter on ``cod``
-    would parse a further time.)  A row whose text does not parse gets nulls
-    in every field; no row is dropped.
+    would parse a further time.)  A row whose text is not one complete JSON
+    object gets nulls in every field; no row is dropped.
     """
     return F.inline(F.array(parse_payload(text)))
 

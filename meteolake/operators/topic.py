@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import decode_utf8, is_json_object, parse_payload, top_level_text
+from meteolake.functions import decode_utf8, is_json_object, top_level_text
+from meteolake.operators.transforms import parse_documents
 
 
 def dropped_messages(messages: DataFrame) -> DataFrame:
@@ -14,15 +15,15 @@ def dropped_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is "unparseable" when the value is not one JSON object, else
     "bad_status"; ``status_text`` is the top-level ``cod`` as text.
     """
-    text = messages.select("partition", "offset", decode_utf8(F.col("value")).alias("text"))
-    # Only the status is parsed for every message; the validity check and
-    # the status text are computed for the dropped ones alone.
-    dropped = text.filter(~F.coalesce(parse_payload(F.col("text")).getField("cod") == 200, F.lit(False)))
-    ok = is_json_object(F.col("text"))
+    parsed = parse_documents(messages, decode_utf8(F.col("value")), ("partition", "offset"),
+                             keep_text=True)
+    # The validity check and the status text are computed for dropped rows only.
+    dropped = parsed.filter(~F.coalesce(F.col("cod") == 200, F.lit(False)))
+    ok = is_json_object(F.col("_text"))
     return dropped.select(
         "partition", "offset",
         F.when(ok, F.lit("bad_status")).otherwise(F.lit("unparseable")).alias("reason"),
-        F.when(ok, top_level_text(F.col("text"), "cod")).alias("status_text"),
+        F.when(ok, top_level_text(F.col("_text"), "cod")).alias("status_text"),
     )
 
 

@@ -7,17 +7,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import date_parts, decode_utf8, epoch_to_timestamp, payload_fields
+from meteolake.functions import (
+    date_parts, decode_utf8, epoch_to_timestamp, is_json_object, payload_fields,
+)
+from meteolake.functions.payload import PAYLOAD_COLUMNS
 
 POSITION = ("partition", "offset")
 
 
+def parse_documents(df: DataFrame, text: Column, keep: tuple[str, ...] = (),
+                    keep_text: bool = False) -> DataFrame:
+    """Parse JSON documents into ``name, dt, main, weather, cod``; no row dropped.
+
+    The text is parsed once.  The parser flags rows that are malformed or
+    hold a mistyped value; only for those is a second, untyped check run,
+    and a row that is not one complete JSON object gets null in every field
+    (the parser may otherwise return the fields it read before a cut).
+    """
+    x = df.select(*keep, text.alias("_text"))
+    x = x.select(*keep, "_text", payload_fields(F.col("_text")))
+    ok = F.col("_corrupt_record").isNull() | is_json_object(F.col("_text"))
+    extra = [F.col("_text")] if keep_text else []
+    return x.select(*keep, *extra, *[F.when(ok, F.col(c)).alias(c) for c in PAYLOAD_COLUMNS])
+
+
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Decode every message into ``name, dt, main, weather, cod``; no row dropped.
 
     ``keep`` names message columns carried alongside (its position by default).
     """
-    return messages.select(*keep, payload_fields(decode_utf8(F.col("value"))))
+    return parse_documents(messages, decode_utf8(F.col("value")), keep)
 
 
 def filter_success(df: DataFrame, column: str = "cod", ok: int = 200) -> DataFrame:

@@ -34,7 +34,9 @@ def test_no_python_evaluation(spark, tables, fn):
 
 def test_topic_documents_are_parsed_once(spark, tables):
     plan = plan_of(topic.hourly_stats_from_messages(spark, tables))
-    assert plan.count("from_json(") == 1
+    # One typed parse per row; the untyped probe runs only for flagged rows.
+    assert plan.count("from_json(StructField(name") == 1
+    assert "CASE WHEN isnull(_corrupt_record" in plan or "(isnull(_corrupt_record" in plan
     assert "ReadSchema: struct<value:binary>" in plan
 
 
