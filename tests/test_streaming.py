@@ -98,3 +98,32 @@ def test_monitor_is_an_independent_consumer(spark, tmp_path):
         _run(q)
     assert spark.read.parquet(str(tmp_path / "monitor")).count() == 3
     assert read_silver(spark, str(tmp_path / "silver")).count() == 1
+
+
+def test_streamed_gold_and_dedup_equal_batch_on_real_topic(spark, data_root):
+    from meteolake.plans import streams, topic
+    from meteolake.plans.topic import silver_from_messages
+    from meteolake.sources.tables import read_table
+    tables = str(data_root / "sf0.01")
+    flat = silver_from_messages(read_table(spark, tables, "weather_messages")).select(*SILVER_COLS)
+    # Hours holding an observation reported with differing values may pick a
+    # different row in the stream (first seen) than in batch; compare the rest.
+    conflicted = flat.groupBy("city", "actual_weather_time").agg(
+        F.count_distinct(F.struct("temperature", "humidity", "sky_condition")).alias("v")) \
+        .filter("v > 1").select("city", F.date_trunc("hour", "actual_weather_time").alias("report_hour"))
+    key = ["city", "report_hour"]
+
+    def clean(df):
+        return df.join(conflicted, [df[k].eqNullSafe(conflicted[k]) for k in key], "left_anti")
+    streamed = clean(streams.stream_hourly_gold(spark, tables))
+    batch = clean(topic.hourly_stats_from_messages(spark, tables))
+    assert streamed.count() > 0
+    assert _rows(streamed) == _rows(batch)
+    deduped = streams.stream_dedup_silver(spark, tables)
+    assert _rows(deduped.select("city", "actual_weather_time")) == \
+        _rows(flat.select("city", "actual_weather_time").distinct())
+
+
+def _rows(df):
+    from oracle import norm
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
