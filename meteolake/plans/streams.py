@@ -9,7 +9,7 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from meteolake.operators.aggregates import order_hourly
 from meteolake.schemas import SILVER_STREAM_SCHEMA
@@ -81,12 +81,24 @@ def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gated streaming Silver: rows of the micro-batches that passed."""
+    """Per micro-batch of the gated stream: its verdict and where rows went.
+
+    ``batch_id, row_count, null_count, anomaly_count, passed`` from the
+    verdict log, with ``silver_rows`` appended to Silver and
+    ``quarantined_messages`` sent whole to quarantine.
+    """
     work = new_work_dir(spark, "stream-gated")
+    paths = {n: f"{work}/{n}" for n in ("silver", "quarantine", "verdicts")}
     _drain(jobs.stream_with_quarantine_job(
-        _source(spark, tables_dir), f"{work}/silver", f"{work}/quarantine", f"{work}/verdicts",
+        _source(spark, tables_dir), paths["silver"], paths["quarantine"], paths["verdicts"],
         f"{work}/checkpoint", available_now=True))
-    schema = T.StructType(SILVER_STREAM_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, f"{work}/silver"):
-        return spark.createDataFrame([], schema)
-    return read_silver(spark, f"{work}/silver", schema).select(*schema.fieldNames())
+    verdicts = spark.read.parquet(paths["verdicts"])
+    for name, label in (("silver", "silver_rows"), ("quarantine", "quarantined_messages")):
+        if path_exists(spark, paths[name]):
+            counts = spark.read.parquet(paths[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias(label))
+            verdicts = verdicts.join(counts, "batch_id", "left")
+        else:
+            verdicts = verdicts.withColumn(label, F.lit(None).cast("bigint"))
+    return verdicts.select(F.col("batch_id").cast("bigint").alias("batch_id"), "row_count", "null_count", "anomaly_count", "passed",
+                           F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+                           F.coalesce("quarantined_messages", F.lit(0)).alias("quarantined_messages"))
