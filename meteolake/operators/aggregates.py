@@ -81,3 +81,35 @@ def daily_stats(silver: DataFrame, time_col: str = "actual_weather_time") -> Dat
 def order_daily(gold: DataFrame) -> DataFrame:
     """Ascending by date, then city; nulls first."""
     return gold.orderBy(*[F.col(c).asc_nulls_first() for c in ("year", "month", "day", "city")])
+
+
+GOLD_MEASURES = ["avg_temp", "max_temp", "min_temp", "max_humidity", "total_measurements", "current_sky"]
+
+
+def gold_drift(left: DataFrame, right: DataFrame, left_name: str = "stream",
+               right_name: str = "batch") -> DataFrame:
+    """Hours where two hourly Gold tables disagree.
+
+    A null-safe full outer join on ``(city, report_hour)``; one row per hour
+    missing from either side or differing in any measure (NaN equals NaN),
+    with the names of the differing measures and both sides' mean and count.
+    """
+    key = ["city", "report_hour"]
+    a = left.select(*key, *[F.col(c).alias(f"l_{c}") for c in GOLD_MEASURES], F.lit(True).alias("in_l"))
+    b = right.select(*[F.col(k).alias(f"r_{k}") for k in key],
+                     *[F.col(c).alias(f"r_{c}") for c in GOLD_MEASURES], F.lit(True).alias("in_r"))
+    j = a.join(b, [a[k].eqNullSafe(b[f"r_{k}"]) for k in key], "full_outer")
+    differs = [F.when(~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")), F.lit(c)) for c in GOLD_MEASURES]
+    out = j.select(
+        F.coalesce("city", "r_city").alias("city"),
+        F.coalesce("report_hour", "r_report_hour").alias("report_hour"),
+        F.coalesce("in_l", F.lit(False)).alias(f"in_{left_name}"),
+        F.coalesce("in_r", F.lit(False)).alias(f"in_{right_name}"),
+        F.when(F.col("in_l") & F.col("in_r"), F.filter(F.array(*differs), lambda x: x.isNotNull()))
+        .otherwise(F.array().cast("array<string>")).alias("differs_in"),
+        F.col("l_avg_temp").alias(f"{left_name}_avg_temp"),
+        F.col("r_avg_temp").alias(f"{right_name}_avg_temp"),
+        F.col("l_total_measurements").alias(f"{left_name}_measurements"),
+        F.col("r_total_measurements").alias(f"{right_name}_measurements"),
+    )
+    return out.filter(~F.col(f"in_{left_name}") | ~F.col(f"in_{right_name}") | (F.size("differs_in") > 0))

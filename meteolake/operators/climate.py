@@ -291,10 +291,6 @@ def gap_filled_hourly_series(r: DataFrame) -> DataFrame:
     return observed.unionByName(filled)
 
 
-def diurnal_range(r: DataFrame) -> DataFrame:
-    return daily_temperature_range(r)
-
-
 def approx_daily_city_count(r: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Readings per date (exact) and distinct cities (HyperLogLog++)."""
     return r.groupBy(F.to_date(T).alias("obs_date")).agg(

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.operators.aggregates import order_hourly
+from meteolake.operators.aggregates import gold_drift, order_hourly
+from meteolake.plans.topic import hourly_gold_from_messages
+from meteolake.sources.tables import read_table
 from meteolake.schemas import SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, path_exists, use_utc
 from meteolake.sources.lake import read_silver
@@ -102,3 +104,15 @@ def stream_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.select(F.col("batch_id").cast("bigint").alias("batch_id"), "row_count", "null_count", "anomaly_count", "passed",
                            F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
                            F.coalesce("quarantined_messages", F.lit(0)).alias("quarantined_messages"))
+
+
+def stream_gold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours where the streamed hourly Gold differs from a batch rebuild.
+
+    Both are computed from the topic; differences come only from
+    observations re-polled with different values, where the stream keeps
+    the first one seen.
+    """
+    streamed = stream_hourly_gold(spark, tables_dir)
+    batch = hourly_gold_from_messages(read_table(spark, tables_dir, "weather_messages"))
+    return gold_drift(streamed, batch)

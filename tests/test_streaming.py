@@ -127,3 +127,16 @@ def test_streamed_gold_and_dedup_equal_batch_on_real_topic(spark, data_root):
 def _rows(df):
     from oracle import norm
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+
+
+def test_gold_drift_lists_only_differing_hours(spark):
+    from meteolake.operators.aggregates import gold_drift
+    from meteolake.plans.gold import hourly_gold
+    a = hourly_gold(rows.golden_silver(spark))
+    b = a.withColumn("avg_temp", F.when(F.col("city") == "Lviv", F.col("avg_temp") + 1).otherwise(F.col("avg_temp"))) \
+        .filter(~((F.col("city") == "Kyiv") & (F.hour("report_hour") == 1)))
+    got = sorted((r.city, r.report_hour.hour, r.in_stream, r.in_batch, tuple(r.differs_in))
+                 for r in gold_drift(a, b).collect())
+    assert got == [("Kyiv", 1, True, False, ()), ("Lviv", 0, True, True, ("avg_temp",)),
+                   ("Lviv", 0, True, True, ("avg_temp",))]
+    assert gold_drift(a, a).count() == 0
