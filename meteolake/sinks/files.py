@@ -55,9 +55,15 @@ def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> Data
     return sliced.repartition(_tasks(df), *by, "_slice").drop("_rows", "_slice")
 
 
-def append_partitioned(df: DataFrame, path: str, by=SILVER_PARTITIONS) -> None:
-    """Append rows to a Parquet table laid out by ``by`` (Silver layout)."""
-    _balanced(df, by).write.mode("append").partitionBy(*by).parquet(path)
+def append_partitioned(df: DataFrame, path: str, by=SILVER_PARTITIONS, planned: bool = False) -> None:
+    """Append rows to a Parquet table laid out by ``by`` (Silver layout).
+
+    ``planned=True`` plans the files of each folder from its row count
+    (``planned_files``); it reads ``df`` twice, so use it for materialised
+    input.  Otherwise adaptive rebalancing sizes the write tasks.
+    """
+    arranged = planned_files(df, by) if planned else _balanced(df, by)
+    arranged.write.mode("append").partitionBy(*by).parquet(path)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by=("report_date",),
