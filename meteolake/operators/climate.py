@@ -291,11 +291,16 @@ def gap_filled_hourly_series(r: DataFrame) -> DataFrame:
     return observed.unionByName(filled)
 
 
-def approx_daily_city_count(r: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Readings per date (exact) and distinct cities (HyperLogLog++)."""
+def approx_daily_city_count(r: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Readings per date (exact) and distinct cities (HLL sketch).
+
+    A mergeable HLL sketch (about 1.6% relative standard error with
+    ``lg_config_k=12``) that keeps small sets as exact lists of hashed
+    values, so a day with few cities is counted exactly.
+    """
     return r.groupBy(F.to_date(T).alias("obs_date")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("city", rsd).alias("cities"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("city", lg_config_k)).alias("cities"))
 
 
 def approx_city_month_quantiles(r: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -108,3 +108,14 @@ def test_forecast_backtest_is_one_day_ahead(spark, tables):
     out = climate.next_day_temperature_forecast(spark, tables).collect()
     assert out and all(r.forecast_date.toordinal() == r.last_date.toordinal() + 1 for r in out)
     assert all(r.backtest_mae is None or r.backtest_mae >= 0 for r in out)
+
+
+def test_daily_city_count_is_exact_when_small(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    exact = dict(_con().execute(
+        f"SELECT CAST(t AS DATE), count(DISTINCT city) FROM ({READINGS.format(p=tables + '/silver_stream.parquet')}) "
+        f"GROUP BY 1").fetchall())
+    got = {r.obs_date: r.cities for r in climate.approx_daily_city_count(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert got[d] == n if n < 100 else abs(got[d] - n) <= 0.1 * n
