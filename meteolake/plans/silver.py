@@ -6,7 +6,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteolake.operators import silver_audit as audit
 from meteolake.operators.aggregates import dedup_observations as dedup
