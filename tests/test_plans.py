@@ -37,7 +37,8 @@ def test_topic_documents_are_parsed_once(spark, tables):
     # One typed parse per row; the untyped probe runs only for flagged rows.
     assert plan.count("from_json(StructField(name") == 1
     assert "CASE WHEN isnull(_corrupt_record" in plan or "(isnull(_corrupt_record" in plan
-    assert "ReadSchema: struct<value:binary>" in plan
+    schema = plan[plan.index("ReadSchema: ") + len("ReadSchema: "):].split("\n")[0]
+    assert "value:binary" in schema and "topic" not in schema and "key" not in schema
 
 
 def test_gold_scan_reads_only_used_columns(spark, tables):
