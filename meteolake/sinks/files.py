@@ -36,7 +36,8 @@ def by_bounded_folders(df: DataFrame, by) -> DataFrame:
     return df.repartition(_tasks(df), *by)
 
 
-def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE,
+                  max_broadcast_folders: int = 100_000) -> DataFrame:
     """Plan an exact file count per output folder, then spread the work.
 
     Rows per folder are counted first (one row per folder, a partial
@@ -46,21 +47,30 @@ def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> Data
     small folders share tasks, and each folder ends up with as few files as
     its size allows.  The slice of a row depends only on its values, so a
     retried task writes the same rows.
+
+    Only folders larger than one file need a slice count.  There are at
+    most ``rows / rows_per_file`` of them; when their number (checked
+    first) is within ``max_broadcast_folders`` they are broadcast, so the
+    data is shuffled once.  Otherwise the counts are joined back normally.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(counts[c]) for c in by])
-    joined = df.join(counts, cond).select(df["*"], counts["_rows"])
-    slices = F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1))
+    hot = counts.filter(F.col("_rows") > rows_per_file) \
+        .withColumn("_slices", F.ceil(F.col("_rows") / F.lit(rows_per_file))).drop("_rows")
+    if hot.count() <= max_broadcast_folders:
+        hot = F.broadcast(hot)
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(hot[c]) for c in by])
+    joined = df.join(hot, cond, "left").select(df["*"], hot["_slices"])
+    slices = F.coalesce(F.col("_slices"), F.lit(1))
     sliced = joined.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), slices))
-    return sliced.repartition(_tasks(df), *by, "_slice").drop("_rows", "_slice")
+    return sliced.repartition(_tasks(df), *by, "_slice").drop("_slices", "_slice")
 
 
 def append_partitioned(df: DataFrame, path: str, by=SILVER_PARTITIONS, planned: bool = False) -> None:
     """Append rows to a Parquet table laid out by ``by`` (Silver layout).
 
     ``planned=True`` plans the files of each folder from its row count
-    (``planned_files``); it reads ``df`` twice, so use it for materialised
-    input.  Otherwise adaptive rebalancing sizes the write tasks.
+    (``planned_files``); it reads ``df`` more than once, so use it for
+    materialised input.  Otherwise adaptive rebalancing sizes the write tasks.
     """
     arranged = planned_files(df, by) if planned else _balanced(df, by)
     arranged.write.mode("append").partitionBy(*by).parquet(path)
