@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import seconds_between
@@ -96,3 +96,23 @@ def duplicate_raw_documents(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.max("object_key").alias("last_key"))
     return g.filter(F.col("copies") >= 2).select("first_key", "copies", "last_key")
+
+
+def feed_outages(silver: DataFrame, min_hours: float = 3.0) -> DataFrame:
+    """Stretches of more than ``min_hours`` without any observation of a city.
+
+    Observation times are first reduced to the first and last time of each
+    city-hour (partial aggregation); the gap after an hour is the distance
+    from its last observation to the first one of the city's next hour with
+    data.  The window therefore runs over city-hours, bounded by the
+    calendar, yet the gaps are exact.
+    """
+    obs = silver.filter(F.col("city").isNotNull() & F.col(T).isNotNull())
+    hours = obs.groupBy("city", F.date_trunc("hour", T).alias("hour")).agg(
+        F.min(T).alias("first_t"), F.max(T).alias("last_t"))
+    w = Window.partitionBy("city").orderBy("hour")
+    gaps = hours.select("city", F.col("last_t").alias("outage_start"),
+                        F.lead("first_t").over(w).alias("outage_end"))
+    length = seconds_between(F.col("outage_end"), F.col("outage_start")) / 3600.0
+    return gaps.filter(F.col("outage_end").isNotNull()).withColumn("hours", length) \
+        .filter(F.col("hours") > min_hours)

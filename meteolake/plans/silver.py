@@ -67,6 +67,11 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.feed_reconciliation(_silver(spark, tables_dir), _silver(spark, tables_dir, "silver_batch"))
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, stretches of more than three hours without an observation."""
+    return audit.feed_outages(_silver(spark, tables_dir))
+
+
 def ingestion_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.ingestion_lag_quantiles(_silver(spark, tables_dir))
 
