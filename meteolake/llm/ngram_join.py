@@ -35,6 +35,8 @@ COMMON_SHINGLES = 1 << 16
 #: many rounds with a pivot before their remaining pairs are compared too.
 SMALL_BUCKET = 16
 PIVOT_ROUNDS = 4
+#: Up to so many documents to compare, their ids go along with the scan of the texts.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -114,15 +116,24 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), summary("text").alias("s")).select("doc_id", "s.*")
 
 
-def _buckets(rows: DataFrame) -> DataFrame:
-    """Sets that may be similar: (bucket, node, n), each bucket with several nodes."""
-    tokens = rows.where("n > 0").dropDuplicates(["group"]).select("group", F.explode("prefix").alias("bucket"))
+def _buckets(rows: DataFrame, percent: int) -> DataFrame:
+    """Sets that may be similar: (bucket, node, n, early), each bucket with several nodes.
+
+    The first shingle two similar sets share is even among the rarest ninth of
+    the smaller one (at 80 hundredths); ``early`` tells whether that may be so.
+    """
+    early = F.col("pos") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
+    # Short labels keep this shuffle small; if two groups ever share one, both are compared.
+    tokens = rows.where("n > 0").dropDuplicates(["group"]) \
+        .select(F.xxhash64("group").alias("label"), "n", F.posexplode("prefix").alias("pos", "bucket")) \
+        .select("bucket", "label", early.alias("early"))
     alike = Window.partitionBy("bucket")
-    shared = tokens.withColumns({"low": F.min("group").over(alike), "high": F.max("group").over(alike)}) \
-        .where("low != high").select("bucket", "group")
-    members = rows.where("n > 0").select("group", "node", "n").distinct()
-    crowded = members.groupBy("group").count().where("count > 1").select("group", F.xxhash64("group").alias("bucket"))
-    return shared.union(crowded.select("bucket", "group")).join(members, "group").select("bucket", "node", "n")
+    shared = tokens.withColumns({"low": F.min("label").over(alike), "high": F.max("label").over(alike)}) \
+        .where("low != high").select("bucket", "label", "early")
+    members = rows.where("n > 0").select(F.xxhash64("group").alias("label"), "node", "n").distinct()
+    crowded = members.groupBy("label").count().where("count > 1") \
+        .select(F.col("label").alias("bucket"), "label", F.lit(True).alias("early"))
+    return shared.union(crowded).join(members, "label").select("bucket", "node", "n", "early")
 
 
 def _full_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -132,7 +143,9 @@ def _full_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
 
     # A repeated id may stand for several texts: the size and node tell them apart again.
-    wanted = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = staged(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \
         .select("node", shingles("text").alias("shingles"))
 
@@ -148,14 +161,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _pairs(buckets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs to compare: of large buckets each node with the pivot, of
     the others all nodes of different components; sizes must allow a link."""
-    def fits(a: str, b: str) -> Column:
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-    with_pivot = buckets.where(F.col("large") & (F.col("component") != F.col("pivot.component"))
-                               & fits("n", "pivot.n")).select("node", "pivot.node")
-    small = buckets.where(~F.col("large")).select("bucket", "node", "component", "n")
-    other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n")])
-    among = small.join(other, "bucket").where((F.col("component") < F.col("other_component")) & fits("n", "other_n")) \
+    def fits(other: str) -> Column:
+        """Whether sizes allow a link and this bucket is the first the two share."""
+        n, m = F.col("n"), F.col(f"{other}n")
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((n > m) | F.col("early")) \
+            & ((m > n) | F.col(f"{other}early"))
+
+    with_pivot = buckets.where(F.col("large") & (F.col("component") != F.col("pivot.component")) & fits("pivot.")) \
+        .select("node", "pivot.node")
+    small = buckets.where(~F.col("large")).select("bucket", "node", "component", "n", "early")
+    other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "early")])
+    among = small.join(other, "bucket").where((F.col("component") < F.col("other_component")) & fits("other_")) \
         .select("node", "other_node")
     both = with_pivot.toDF("a", "b").union(among)
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -170,22 +186,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     its ids are null.
     """
     rows = staged(_prefixes(docs, percent), "prefixes")
-    buckets = staged(_buckets(rows), "buckets")
-    sets = staged(_full_sets(docs, rows, buckets.select("node").distinct()), "sets")
-    links = labels = None
+    buckets = staged(_buckets(rows, percent), "buckets")
+    sets = links = labels = None
     for number in range(PIVOT_ROUNDS + 1):
         if labels is None:
             buckets = buckets.withColumn("component", F.col("node"))
         else:
             buckets = buckets.drop("component").join(labels, "node", "left") \
                 .withColumn("component", F.coalesce("component", "node"))
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "component", "n"))
+        pivot = F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "component", "n", "early"))
         heads = buckets.groupBy("bucket").agg(
             pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"),
             (F.lit(number < PIVOT_ROUNDS) & (F.count("*") > SMALL_BUCKET)).alias("large"))
         buckets = staged(buckets.join(heads.where("low != high").drop("low", "high"), "bucket"), "open")
-        pairs = _pairs(buckets, percent)
+        pairs = staged(_pairs(buckets, percent), "pairs")
         buckets = buckets.where(F.col("large") & (F.col("node") != F.col("pivot.node"))).drop("pivot", "large")
+        if sets is None:
+            nodes = pairs.select("a").union(pairs.select("b")).union(buckets.select("node")).toDF("node").distinct()
+            sets = staged(_full_sets(docs, rows, nodes), "sets")
         found = staged(_verified(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         if buckets.isEmpty():
