@@ -92,11 +92,30 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], n[order]
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of about a quarter as many bins.
+
+    Empty, for no statement, in the unlikely case that a bin overflows.
+    """
+    bins = 1 << (len(shingles) // 4).bit_length()
+    counts = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def most_shared(x: bytes, y: bytes) -> int:
+    """An upper bound on how many shingles two sets share, from their sketches."""
+    if not x or not y:
+        return 1 << 40
+    bins = min(len(x), len(y))
+    a, b = (np.frombuffer(v, np.uint8).reshape(-1, bins).sum(axis=0, dtype=np.int64) for v in (x, y))
+    return int(np.minimum(a, b).sum())
+
+
 def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """Per row of ``docs``: size and hash of its set, its prefix and that one's hash."""
+    """Per row of ``docs``: size, hash and sketch of its set, its prefix and that one's hash."""
     common, frequency = common_shingles(docs)
 
-    @F.arrow_udf("n long, node binary, group binary, prefix array<long>")
+    @F.arrow_udf("n long, node binary, group binary, prefix array<long>, sketch binary")
     def summary(texts: pa.Array) -> pa.Array:
         rows = []
         for found in shingle_sets(texts):
@@ -107,11 +126,12 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
                 rank = np.where(common[at] == found, frequency[at], 0)
             prefix = found[np.lexsort((found, rank))[:n - (percent * n + 99) // 100 + 1]].view(np.int64)
             rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                         hashlib.blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=16).digest(), prefix))
-        n, node, group, prefix = zip(*rows) if rows else ((), (), (), ())
+                         hashlib.blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=16).digest(), prefix, sketch(found)))
+        n, node, group, prefix, sketches = zip(*rows) if rows else ((), (), (), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(node, pa.binary()), pa.array(group, pa.binary()),
-             pa.array(prefix, pa.list_(pa.int64()))], ["n", "node", "group", "prefix"])
+             pa.array(prefix, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+            ["n", "node", "group", "prefix", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), summary("text").alias("s")).select("doc_id", "s.*")
 
@@ -150,6 +170,18 @@ def _full_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
         .select("node", shingles("text").alias("shingles"))
 
 
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches do not rule a link out."""
+    @F.arrow_udf("long")
+    def bound(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([most_shared(a, b) for a, b in zip(x.to_pylist(), y.to_pylist())], pa.int64())
+
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(side, f"n{side}", f"sketch{side}"), side)
+    return pairs.withColumn("shared", bound("sketcha", "sketchb")) \
+        .where(F.col("shared") * (100 + percent) >= percent * (F.col("na") + F.col("nb"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b") \
@@ -187,7 +219,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     rows = staged(_prefixes(docs, percent), "prefixes")
     buckets = staged(_buckets(rows, percent), "buckets")
-    sets = links = labels = None
+    sketches = staged(rows.join(buckets.select("node").distinct(), "node", "left_semi")
+                      .select("node", "n", "sketch").dropDuplicates(["node"]), "sketches")
+    links = labels = None
     for number in range(PIVOT_ROUNDS + 1):
         if labels is None:
             buckets = buckets.withColumn("component", F.col("node"))
@@ -199,11 +233,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"),
             (F.lit(number < PIVOT_ROUNDS) & (F.count("*") > SMALL_BUCKET)).alias("large"))
         buckets = staged(buckets.join(heads.where("low != high").drop("low", "high"), "bucket"), "open")
-        pairs = staged(_pairs(buckets, percent), "pairs")
+        pairs = staged(_possible(_pairs(buckets, percent), sketches, percent), "pairs")
         buckets = buckets.where(F.col("large") & (F.col("node") != F.col("pivot.node"))).drop("pivot", "large")
-        if sets is None:
-            nodes = pairs.select("a").union(pairs.select("b")).union(buckets.select("node")).toDF("node").distinct()
-            sets = staged(_full_sets(docs, rows, nodes), "sets")
+        sets = staged(_full_sets(docs, rows, pairs.select("a").union(pairs.select("b")).toDF("node").distinct()), "sets")
         found = staged(_verified(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         if buckets.isEmpty():
