@@ -78,7 +78,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         def segment() -> pa.RecordBatch:
             ids, counts, frames = zip(*held)
             offsets = np.cumsum([0, *map(len, frames)]).tolist()
-            row = (part, ordinal, ids[0], ids[-1], sum(counts), digest, ids, counts, offsets, b"".join(frames))
+            known = [i for i in ids if i is not None]
+            row = (part, ordinal, min(known, default=None), max(known, default=None), sum(counts), digest, ids, counts, offsets, b"".join(frames))
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(row, _SEGMENT_TYPES)], names=_SEGMENT_NAMES)
 
