@@ -1,7 +1,7 @@
 """Column expressions shared by the operators (all Spark built-ins)."""
 
 from meteolake.functions.payload import (
-    decode_utf8, is_json_object, parse_payload, payload_fields, top_level_text,
+    decode_utf8, is_json_object, payload_fields, top_level_text,
 )
 from meteolake.functions.timecols import (
     date_parts, epoch_to_timestamp, seconds_between, utc_hour_start,
@@ -12,7 +12,7 @@ from meteolake.functions.rules import (
 )
 
 __all__ = [
-    "decode_utf8", "is_json_object", "parse_payload", "payload_fields", "top_level_text",
+    "decode_utf8", "is_json_object", "payload_fields", "top_level_text",
     "date_parts", "epoch_to_timestamp", "seconds_between", "utc_hour_start",
     "mean_of", "NULL_RULE_COLUMNS", "TEMP_HIGH", "TEMP_LOW", "any_null",
     "out_of_range", "plausible_temperature",

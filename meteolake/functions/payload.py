@@ -14,13 +14,6 @@ from pyspark.sql import types as T
 
 from meteolake.schemas import PAYLOAD_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PROBE_SCHEMA = T.StructType([T.StructField(_CORRUPT, T.StringType())])
-# Parsing with a corrupt-record column makes a document that is not one
-# complete JSON object (truncated, empty, an array) give null in every field,
-# while a well-formed document with a mistyped value keeps its other fields.
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
 PAYLOAD_COLUMNS = [f.name for f in PAYLOAD_SCHEMA.fields]
 
 
@@ -29,18 +22,19 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """JSON text to the typed payload struct (see ``PAYLOAD_SCHEMA``).
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """A one-element array with the text's object, or null if it is not exactly one.
 
-    The struct also carries ``_corrupt_record``, set when the text is not a
-    well-formed document or a value has the wrong type.
+    The text is parsed as the content of a JSON array: anything cut off, or
+    anything after the object, then spoils the array or adds an element.  The
+    lambda refers to the parsed value, so that the text is parsed once.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def payload_fields(text: Column) -> Column:
-    """The payload of JSON text as columns ``name, dt, main, weather, cod``
-    plus ``_corrupt_record`` (drop it, or use it to spot bad documents).
+    """The payload of JSON text as columns ``name, dt, main, weather, cod``.
 
     A generator over a one-element array: the document is parsed once per
     row.  (Selecting each field of a ``from_json`` struct lets the optimizer
@@ -48,21 +42,14 @@ def payload_fields(text: Column) -> Column:
     would parse a further time.)  A row whose text is not one complete JSON
     object gets nulls in every field; no row is dropped.
     """
-    return F.inline(F.array(parse_payload(text)))
+    return F.inline(_only_object(text, PAYLOAD_SCHEMA))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object; never null.
-
-    The probe schema has no typed fields, so a mistyped value inside an
-    otherwise well-formed object does not count against it.
-    """
-    probe = F.from_json(text, _PROBE_SCHEMA,
-                        {"columnNameOfCorruptRecord": _CORRUPT})
-    # One reference to the probe, so the text is parsed once: a null probe
-    # (null or empty text) becomes a struct carrying a corrupt marker.
-    marked = F.coalesce(probe, F.struct(F.lit("").alias(_CORRUPT)))
-    return marked.getField(_CORRUPT).isNull()
+    """True when the text is exactly one JSON object; never null."""
+    probe = T.StructType([T.StructField("cod", T.StringType())])
+    return F.coalesce(F.get(F.transform(_only_object(text, probe), lambda found: found.isNotNull()), F.lit(0)),
+                      F.lit(False))
 
 
 def top_level_text(text: Column, field: str) -> Column:

@@ -296,11 +296,12 @@ def approx_daily_city_count(r: DataFrame, lg_config_k: int = 12) -> DataFrame:
 
     A mergeable HLL sketch (about 1.6% relative standard error with
     ``lg_config_k=12``) that keeps small sets as exact lists of hashed
-    values, so a day with few cities is counted exactly.
+    values, so a day with few cities is counted exactly.  Sketches skip
+    empty strings, hence the prefix.
     """
     return r.groupBy(F.to_date(T).alias("obs_date")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("city", lg_config_k)).alias("cities"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), "city"), lg_config_k)).alias("cities"))
 
 
 def approx_city_month_quantiles(r: DataFrame, accuracy: int = 10000) -> DataFrame:

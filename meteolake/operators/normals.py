@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,7 @@ from meteolake.session import cut_lineage
 T = "actual_weather_time"
 
 
-def robust_city_normals(r: DataFrame, sigmas: float = 3.0, min_readings: int = 3,
-                        max_rounds: int = 100) -> DataFrame:
+def robust_city_normals(r: DataFrame, sigmas: float = 3.0, min_readings: int = 3) -> DataFrame:
     """Per city and calendar month: mean and spread after repeated clipping.
 
     Each round computes the mean and sample standard deviation of the
@@ -28,7 +29,7 @@ def robust_city_normals(r: DataFrame, sigmas: float = 3.0, min_readings: int = 3
     live = r.select("city", F.month(T).alias("month"), T, "temperature")
     initial = live.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
     done = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):  # ends, as every further round removes a reading
         stats = live.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
             F.avg("temperature").alias("mu"),
@@ -47,8 +48,6 @@ def robust_city_normals(r: DataFrame, sigmas: float = 3.0, min_readings: int = 3
             break
         live = cut_lineage(joined.filter(~F.col("out")).select("city", "month", T, "temperature")
                            .join(changing, keys, "left_semi"))
-    else:
-        done.append(live.withColumn("rounds", F.lit(max_rounds)))
     kept = done[0]
     for part in done[1:]:
         kept = kept.unionByName(part)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions import (
-    date_parts, decode_utf8, epoch_to_timestamp, is_json_object, payload_fields,
+    date_parts, decode_utf8, epoch_to_timestamp, payload_fields,
 )
 from meteolake.functions.payload import PAYLOAD_COLUMNS
 
@@ -19,16 +19,17 @@ def parse_documents(df: DataFrame, text: Column, keep: tuple[str, ...] = (),
                     keep_text: bool = False) -> DataFrame:
     """Parse JSON documents into ``name, dt, main, weather, cod``; no row dropped.
 
-    The text is parsed once.  The parser flags rows that are malformed or
-    hold a mistyped value; only for those is a second, untyped check run,
-    and a row that is not one complete JSON object gets null in every field
-    (the parser may otherwise return the fields it read before a cut).
+    A row that is not exactly one JSON object gets null in every field.  The
+    parser reads a quoted ``"NaN"`` as a number; such a temperature is text and
+    becomes null like any other text.
     """
-    x = df.select(*keep, text.alias("_text"))
-    x = x.select(*keep, "_text", payload_fields(F.col("_text")))
-    ok = F.col("_corrupt_record").isNull() | is_json_object(F.col("_text"))
+    x = df.select(*keep, text.alias("_text")).select(*keep, "_text", payload_fields(F.col("_text")))
+    temperature = F.col("main.temp")
+    odd = F.isnan(temperature) | (F.abs(temperature) == float("inf"))
+    quoted = odd & F.col("_text").rlike(r'"temp"\s*:\s*"')
+    main = F.when(quoted, F.col("main").withField("temp", F.lit(None).cast("double"))).otherwise(F.col("main"))
     extra = [F.col("_text")] if keep_text else []
-    return x.select(*keep, *extra, *[F.when(ok, F.col(c)).alias(c) for c in PAYLOAD_COLUMNS])
+    return x.withColumn("main", main).select(*keep, *extra, *PAYLOAD_COLUMNS)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import api as ops
-from meteolake.session import path_exists, use_utc
+from meteolake.session import new_work_dir, path_exists, use_utc
 from meteolake.sinks.files import append_table, publish_messages
 from meteolake.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def land_responses_job(spark: SparkSession, responses: DataFrame, landing_path:
     """
     docs = ops.landed_documents(responses).withColumn("landed_on", F.to_date("last_modified"))
     if path_exists(spark, landing_path):
-        existing = spark.read.parquet(landing_path).select("object_key")
+        existing = spark.read.schema("object_key string").parquet(landing_path)
         docs = docs.join(existing, "object_key", "left_anti")
     append_table(docs, landing_path, by=("landed_on",))
     return docs
@@ -47,12 +47,24 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful poll bodies as unkeyed topic messages (see ``publish_messages``)."""
-    return ops.publish_responses(_responses(spark, tables_dir))
+    """Publish successful poll bodies as unkeyed messages, to files that stand in
+    for the topic, and return the messages written."""
+    work = new_work_dir(spark, "publish")
+    responses = _responses(spark, tables_dir)
+    messages = ops.publish_responses(responses)
+    messages.write.parquet(f"{work}/topic")
+    append_table(ops.failed_responses(responses), f"{work}/failures")
+    return spark.read.schema(messages.schema).parquet(f"{work}/topic")
 
 
 def land_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.land_raw_responses(_responses(spark, tables_dir))
+    """Land accepted poll responses and return the documents as landed."""
+    path = f"{new_work_dir(spark, 'landing')}/documents"
+    responses = _responses(spark, tables_dir)
+    land_responses_job(spark, responses, path)
+    landed = spark.read.schema("object_key string, body string").parquet(path)
+    requests = ops.land_raw_responses(responses).select("object_key", "request_id")
+    return landed.join(requests, "object_key").select("object_key", "request_id", F.col("body").alias("document"))
 
 
 def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def stream_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts = spark.read.parquet(paths["verdicts"])
     for name, label in (("silver", "silver_rows"), ("quarantine", "quarantined_messages")):
         if path_exists(spark, paths[name]):
-            counts = spark.read.parquet(paths[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias(label))
+            counts = spark.read.schema("batch_id long").parquet(paths[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias(label))
             verdicts = verdicts.join(counts, "batch_id", "left")
         else:
             verdicts = verdicts.withColumn(label, F.lit(None).cast("bigint"))

@@ -36,8 +36,7 @@ def by_bounded_folders(df: DataFrame, by) -> DataFrame:
     return df.repartition(_tasks(df), *by)
 
 
-def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE,
-                  max_broadcast_folders: int = 100_000) -> DataFrame:
+def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Plan an exact file count per output folder, then spread the work.
 
     Rows per folder are counted first (one row per folder, a partial
@@ -48,16 +47,12 @@ def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE,
     its size allows.  The slice of a row depends only on its values, so a
     retried task writes the same rows.
 
-    Only folders larger than one file need a slice count.  There are at
-    most ``rows / rows_per_file`` of them; when their number (checked
-    first) is within ``max_broadcast_folders`` they are broadcast, so the
-    data is shuffled once.  Otherwise the counts are joined back normally.
+    Only folders larger than one file need a slice count, at most
+    ``rows / rows_per_file`` of them; adaptive execution picks the join.
     """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") > rows_per_file) \
         .withColumn("_slices", F.ceil(F.col("_rows") / F.lit(rows_per_file))).drop("_rows")
-    if hot.count() <= max_broadcast_folders:
-        hot = F.broadcast(hot)
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(hot[c]) for c in by])
     joined = df.join(hot, cond, "left").select(df["*"], hot["_slices"])
     slices = F.coalesce(F.col("_slices"), F.lit(1))

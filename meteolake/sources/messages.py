@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.schemas import MESSAGE_SCHEMA
+from meteolake.session import is_folder
+from meteolake.sources.tables import table_path
 
 
 def read_message_stream(spark: SparkSession, fmt: str = "kafka",
@@ -49,8 +51,13 @@ def read_messages(spark: SparkSession, fmt: str = "kafka",
 def table_message_stream(spark: SparkSession, tables_dir: str,
                          name: str = "weather_messages",
                          files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a stored copy of the topic (a Parquet table) as a stream."""
-    opts = {"pathGlobFilter": f"{name}.parquet"}
+    """Replay a stored copy of the topic (a Parquet table) as a stream.
+
+    The table is a single file or, like any large table, a folder of files.
+    """
+    path = table_path(tables_dir, name)
+    single = not is_folder(spark, path)
+    opts = {"pathGlobFilter": f"{name}.parquet"} if single else {}
     if files_per_trigger:
         opts["maxFilesPerTrigger"] = str(files_per_trigger)
-    return read_message_stream(spark, "parquet", opts, tables_dir.rstrip("/"))
+    return read_message_stream(spark, "parquet", opts, tables_dir.rstrip("/") if single else path)

@@ -12,19 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table; filters and projections are pushed into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_for_cpu(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
-    """Hash-spread rows over the cores when a scan yields too few splits.
-
-    A table stored as a few large files (one row group each) is read by as
-    many tasks as it has splits; CPU-heavy work on it (JSON parsing) then
-    runs on one core.  When the scan has fewer partitions than the cluster
-    has cores, rows are spread by ``keys`` (a deterministic hash, so a
-    retried task gets the same rows).  Well-split inputs are left alone and
-    pay no shuffle.
-    """
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(2 * target, *keys)

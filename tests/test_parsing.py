@@ -86,3 +86,18 @@ def test_arrival_counts_lateness_is_exact(spark):
         .unionByName(rows.messages(spark, [rows.payload(dt=dt, cod=404)], ts=t + timedelta(hours=5)))
     r = arrival_counts(parse_messages(msgs, keep=("timestamp",))).collect()[0]
     assert (r.messages, r.kept, r.late) == (3, 2, 1)
+
+
+def test_text_that_is_not_exactly_one_object_is_null(spark):
+    good = rows.payload()
+    # Deliberately corrupted texts, made up for the test.
+    bad = [good + " junk", good + good, f"{good},{good}", f"[{good}]", good[:-5], "", "null", "7"]
+    found = [r["name"] for r in parse_messages(rows.messages(spark, [good, *bad])).orderBy("offset").collect()]
+    assert found == ["Kyiv"] + [None] * len(bad)
+
+
+def test_quoted_nan_is_text_and_bare_nan_a_number(spark):
+    quoted, bare = rows.payload(temp="NaN"), rows.payload(temp=float("nan"))
+    found = [r["main"] for r in parse_messages(rows.messages(spark, [quoted, bare])).orderBy("offset").collect()]
+    assert found[0]["temp"] is None and found[0]["humidity"] == 50
+    assert found[1]["temp"] != found[1]["temp"]

@@ -9,7 +9,7 @@ from meteolake.operators.aggregates import dedup_observations, hourly_stats
 from meteolake.plans.topic import silver_from_messages
 from meteolake.schemas import SILVER_STREAM_SCHEMA
 from meteolake.sources.lake import read_silver
-from meteolake.sources.messages import read_message_stream
+from meteolake.sources.messages import read_message_stream, table_message_stream
 from meteolake.streaming import jobs
 
 SILVER_COLS = ["city", "temperature", "humidity", "sky_condition", "actual_weather_time"]
@@ -140,3 +140,14 @@ def test_gold_drift_lists_only_differing_hours(spark):
     assert got == [("Kyiv", 1, True, False, ()), ("Lviv", 0, True, True, ("avg_temp",)),
                    ("Lviv", 0, True, True, ("avg_temp",))]
     assert gold_drift(a, a).count() == 0
+
+
+def test_topic_stored_as_a_folder_is_streamed(spark, tmp_path):
+    path = str(tmp_path / "weather_messages.parquet")
+    for start in (0, 10):
+        rows.messages(spark, [rows.payload()] * 3, start_offset=start).coalesce(1).write.mode("append").parquet(path)
+    source = table_message_stream(spark, str(tmp_path), files_per_trigger=1)
+    query = source.writeStream.format("parquet").option("path", str(tmp_path / "out")) \
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
