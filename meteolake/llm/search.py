@@ -23,8 +23,8 @@ from pyspark.sql.window import Window
 from meteolake.llm.spans import chunks, terms
 from meteolake.llm.staging import staged
 
-SHARD_DOCUMENTS = 8192
-SHARDS_AT_ONCE = 8      #: shards that one task searches, keeping its thresholds
+SHARD_DOCUMENTS = 4096
+SHARDS_AT_ONCE = 16     #: shards that one task searches, keeping its thresholds
 QUERY_BLOCK = 512
 BLOCK_DOCUMENTS = 64
 FREQUENT = 1 / 32       #: share of a shard's documents that makes a term frequent
