@@ -9,6 +9,7 @@ trained model is one score per bucket and language, and scoring is a sum.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -45,14 +46,22 @@ def _subwords(chunk: Chunk) -> np.ndarray:
     return np.stack([three * np.uint32(0x9E3779B1) >> shift, four * np.uint32(0x85EBCA6B) >> shift], axis=1)
 
 
-def subword_shares(texts: pa.Array) -> np.ndarray:
-    """Per text the share of each bucket among its subwords."""
-    rows = [np.zeros((0, BUCKETS), np.float32)]
+def subword_shares(texts: pa.Array) -> Iterator[bytes]:
+    """Per text the buckets of its subwords, then the share of each among them, as 16-bit numbers."""
     for chunk in chunks(texts):
         found = _subwords(chunk)
-        rows += [np.bincount(found[a:b].ravel(), minlength=BUCKETS)[None].astype(np.float32) / (2 * (b - a))
-                 for a, b in zip(chunk.starts.tolist(), chunk.starts[1:].tolist())]
-    return np.concatenate(rows)
+        for a, b in zip(chunk.starts.tolist(), chunk.starts[1:].tolist()):
+            buckets, counts = np.unique(found[a:b], return_counts=True)
+            yield buckets.astype(np.uint16).tobytes() + (counts / (2 * (b - a))).astype(np.float16).tobytes()
+
+
+def _dense(rows: list[bytes]) -> np.ndarray:
+    """One row per text with the shares of all buckets."""
+    out = np.zeros((len(rows), BUCKETS), np.float32)
+    for to, row in zip(out, rows):
+        buckets, shares = np.frombuffer(row, np.uint16).reshape(2, -1)
+        to[buckets] = shares.view(np.float16)
+    return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -60,9 +69,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_language_model(shares: np.ndarray, labels: list[str], *, width: int = 16, epochs: int = 12,
+def fit_language_model(shares: list[bytes], labels: list[str], *, width: int = 16, epochs: int = 12,
                        rate: float = 4.0, batch: int = 16, kept: float = 0.999) -> LanguageModel:
-    """Train on bucket shares; a tenth of the rows calibrates the probabilities.
+    """Train on ``subword_shares``; a tenth of the rows calibrates the probabilities.
 
     The rejection threshold lets the share ``kept`` of that tenth pass.
     """
@@ -76,7 +85,7 @@ def fit_language_model(shares: np.ndarray, labels: list[str], *, width: int = 16
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for rows in np.array_split(rng.permutation(train), max(1, len(train) // batch)):
-            x = shares[rows]
+            x = _dense([shares[i] for i in rows])
             mean = x @ embed
             error = _softmax(mean @ weight + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
@@ -87,7 +96,7 @@ def fit_language_model(shares: np.ndarray, labels: list[str], *, width: int = 16
     scores = (embed @ weight).astype(np.float32)
     temperature, threshold = 1.0, 0.0
     if len(held):
-        logits = shares[held] @ scores + bias
+        logits = _dense([shares[i] for i in held]) @ scores + bias
         losses = {t: -np.log(_softmax(logits / t)[np.arange(len(held)), y[held]] + 1e-12).mean()
                   for t in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0)}
         temperature = min(losses, key=losses.get)
@@ -98,21 +107,21 @@ def fit_language_model(shares: np.ndarray, labels: list[str], *, width: int = 16
 def train_language_model(docs: DataFrame, rows: int = 4000) -> LanguageModel:
     """Learn the languages in column ``lang`` from about ``rows`` documents.
 
-    Only their bucket shares reach the driver, a fixed size per document.
+    Only their bucket shares reach the driver, at most 32 KB per document.
     Without any text of known language, the model accepts every text as ``und``.
     """
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.astype(np.float16).tobytes() for row in subword_shares(texts)], pa.binary())
+        return pa.array(list(subword_shares(texts)), pa.binary())
 
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sample = bounded_sample(known, rows, F.col("lang"), "doc_id", "text") \
         .select("lang", packed("text").alias("shares")).toArrow()
     if not sample.num_rows:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
-    order = np.argsort(np.array(sample["shares"].to_pylist(), object), kind="stable")
-    shares = np.stack([np.frombuffer(sample["shares"][int(i)].as_py(), np.float16) for i in order]).astype(np.float32)
-    return fit_language_model(shares, [sample["lang"][int(i)].as_py() for i in order])
+    # Sorted, so that the model does not depend on the order in which tasks end.
+    shares, langs = zip(*sorted(zip(sample["shares"].to_pylist(), sample["lang"].to_pylist())))
+    return fit_language_model(list(shares), list(langs))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
