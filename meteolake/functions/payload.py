@@ -33,8 +33,8 @@ def _only_object(text: Column, schema: T.StructType) -> Column:
     return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
-def payload_fields(text: Column) -> Column:
-    """The payload of JSON text as columns ``name, dt, main, weather, cod``.
+def payload_fields(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """The payload of JSON text as the columns of ``schema``.
 
     A generator over a one-element array: the document is parsed once per
     row.  (Selecting each field of a ``from_json`` struct lets the optimizer
@@ -42,7 +42,7 @@ def payload_fields(text: Column) -> Column:
     would parse a further time.)  A row whose text is not one complete JSON
     object gets nulls in every field; no row is dropped.
     """
-    return F.inline(_only_object(text, PAYLOAD_SCHEMA))
+    return F.inline(_only_object(text, schema))
 
 
 def is_json_object(text: Column) -> Column:

@@ -39,12 +39,12 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Values delivered more than once, byte for byte.
+    """Values delivered more than once, byte for byte; missing values count as equal.
 
     Grouping on the exact bytes is one partial-then-final aggregation, so the
     copies of a value are counted on the map side before they are shuffled.
     """
-    g = messages.filter(F.col("value").isNotNull()).groupBy("value").agg(
+    g = messages.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("first"),
         F.min("timestamp").alias("first_seen"),

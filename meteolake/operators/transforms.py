@@ -6,30 +6,31 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.functions import (
     date_parts, decode_utf8, epoch_to_timestamp, payload_fields,
 )
-from meteolake.functions.payload import PAYLOAD_COLUMNS
+from meteolake.schemas import PAYLOAD_SCHEMA
 
 POSITION = ("partition", "offset")
 
 
 def parse_documents(df: DataFrame, text: Column, keep: tuple[str, ...] = (),
-                    keep_text: bool = False) -> DataFrame:
-    """Parse JSON documents into ``name, dt, main, weather, cod``; no row dropped.
+                    keep_text: bool = False, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """Parse JSON documents into the fields of ``schema``; no row dropped.
 
     A row that is not exactly one JSON object gets null in every field.  The
     parser reads a quoted ``"NaN"`` as a number; such a temperature is text and
     becomes null like any other text.
     """
-    x = df.select(*keep, text.alias("_text")).select(*keep, "_text", payload_fields(F.col("_text")))
+    x = df.select(*keep, text.alias("_text")).select(*keep, "_text", payload_fields(F.col("_text"), schema))
     temperature = F.col("main.temp")
     odd = F.isnan(temperature) | (F.abs(temperature) == float("inf"))
     quoted = odd & F.col("_text").rlike(r'"temp"\s*:\s*"')
     main = F.when(quoted, F.col("main").withField("temp", F.lit(None).cast("double"))).otherwise(F.col("main"))
     extra = [F.col("_text")] if keep_text else []
-    return x.withColumn("main", main).select(*keep, *extra, *PAYLOAD_COLUMNS)
+    return x.withColumn("main", main).select(*keep, *extra, *schema.names)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:

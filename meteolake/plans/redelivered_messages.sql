@@ -2,4 +2,4 @@
 SELECT arg_min("partition", ("partition", "offset")) AS "partition",
        arg_min("offset", ("partition", "offset")) AS "offset",
        count(*) AS copies, min("timestamp") AS first_seen, max("timestamp") AS last_seen
-FROM weather_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+FROM weather_messages GROUP BY value HAVING count(*) >= 2

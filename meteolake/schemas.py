@@ -16,6 +16,24 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("cod", T.IntegerType()),
 ])
 
+# The same with what identifies and locates the station, and further measures.
+STATION_SCHEMA = T.StructType([
+    *[f for f in PAYLOAD_SCHEMA.fields if f.name != "main"],
+    T.StructField("main", T.StructType([
+        *PAYLOAD_SCHEMA["main"].dataType.fields,
+        T.StructField("pressure", T.IntegerType()),
+    ])),
+    T.StructField("id", T.LongType()),
+    T.StructField("coord", T.StructType([
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+    ])),
+    T.StructField("sys", T.StructType([T.StructField("country", T.StringType())])),
+    T.StructField("timezone", T.IntegerType()),
+    T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
+    T.StructField("visibility", T.IntegerType()),
+])
+
 # Columns of a message as a topic source returns it.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
