@@ -221,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     buckets = staged(_buckets(rows, percent), "buckets")
     sketches = staged(rows.join(buckets.select("node").distinct(), "node", "left_semi")
                       .select("node", "n", "sketch").dropDuplicates(["node"]), "sketches")
-    links = labels = None
+    labels = None
     for number in range(PIVOT_ROUNDS + 1):
         if labels is None:
             buckets = buckets.withColumn("component", F.col("node"))
@@ -236,12 +236,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = staged(_possible(_pairs(buckets, percent), sketches, percent), "pairs")
         buckets = buckets.where(F.col("large") & (F.col("node") != F.col("pivot.node"))).drop("pivot", "large")
         sets = staged(_full_sets(docs, rows, pairs.select("a").union(pairs.select("b")).toDF("node").distinct()), "sets")
-        found = staged(_verified(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
+        # Known components stand for the links found so far.
+        links = _verified(pairs, sets, percent)
+        labels = connected_components(links if labels is None else links.union(labels.toDF("a", "b")))
         if buckets.isEmpty():
             break
-        labels = connected_components(links)
-    labels = connected_components(links)
     rows = rows.select("doc_id", "n", "node")
     rows = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
