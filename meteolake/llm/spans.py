@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled together up to this many bytes; one longer text is alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C55
 _WORD = (1 << 64) - 1
 
@@ -69,7 +69,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]``, equal for equal bytes anywhere."""
-    power, inverse = _powers(max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(max(CHUNK_BYTES.bit_length(), int(len(data)).bit_length()))
     run = np.empty(len(data) + 1, np.uint64)
     run[0] = 0
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=run[1:])
