@@ -112,10 +112,11 @@ def most_shared(x: bytes, y: bytes) -> int:
 
 
 def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """Per row of ``docs``: size, hash and sketch of its set, its prefix and that one's hash."""
+    """Per row of ``docs``: size, hash and sketch of its set, its prefix and that
+    one's hash, and how many of its shingles are not among the common ones."""
     common, frequency = common_shingles(docs)
 
-    @F.arrow_udf("n long, node binary, group binary, prefix array<long>, sketch binary")
+    @F.arrow_udf("n long, node binary, group binary, prefix array<long>, sketch binary, rare long")
     def summary(texts: pa.Array) -> pa.Array:
         rows = []
         for found in shingle_sets(texts):
@@ -126,18 +127,20 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
                 rank = np.where(common[at] == found, frequency[at], 0)
             prefix = found[np.lexsort((found, rank))[:n - (percent * n + 99) // 100 + 1]].view(np.int64)
             rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                         hashlib.blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=16).digest(), prefix, sketch(found)))
-        n, node, group, prefix, sketches = zip(*rows) if rows else ((), (), (), (), ())
+                         hashlib.blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=16).digest(), prefix, sketch(found),
+                         n - np.count_nonzero(rank)))
+        n, node, group, prefix, sketches, rare = zip(*rows) if rows else ((),) * 6
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(node, pa.binary()), pa.array(group, pa.binary()),
-             pa.array(prefix, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-            ["n", "node", "group", "prefix", "sketch"])
+             pa.array(prefix, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+             pa.array(rare, pa.int64())],
+            ["n", "node", "group", "prefix", "sketch", "rare"])
 
     return docs.select(F.col("doc_id").cast("long"), summary("text").alias("s")).select("doc_id", "s.*")
 
 
 def _buckets(rows: DataFrame, percent: int) -> DataFrame:
-    """Sets that may be similar: (bucket, node, n, early), each bucket with several nodes.
+    """Sets that may be similar: (bucket, node, n, early, rare), each bucket with several nodes.
 
     The first shingle two similar sets share is even among the rarest ninth of
     the smaller one (at 80 hundredths); ``early`` tells whether that may be so.
@@ -150,10 +153,10 @@ def _buckets(rows: DataFrame, percent: int) -> DataFrame:
     alike = Window.partitionBy("bucket")
     shared = tokens.withColumns({"low": F.min("label").over(alike), "high": F.max("label").over(alike)}) \
         .where("low != high").select("bucket", "label", "early")
-    members = rows.where("n > 0").select(F.xxhash64("group").alias("label"), "node", "n").distinct()
+    members = rows.where("n > 0").select(F.xxhash64("group").alias("label"), "node", "n", "rare").distinct()
     crowded = members.groupBy("label").count().where("count > 1") \
         .select(F.col("label").alias("bucket"), "label", F.lit(True).alias("early"))
-    return shared.union(crowded).join(members, "label").select("bucket", "node", "n", "early")
+    return shared.union(crowded).join(members, "label").select("bucket", "node", "n", "early", "rare")
 
 
 def _full_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -228,7 +231,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         else:
             buckets = buckets.drop("component").join(labels, "node", "left") \
                 .withColumn("component", F.coalesce("component", "node"))
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "component", "n", "early"))
+        # A copy with few shingles of its own is close to most others.
+        pivot = F.min(F.struct("rare", F.xxhash64("node", F.lit(number)).alias("order"), "node", "component", "n", "early"))
         heads = buckets.groupBy("bucket").agg(
             pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"),
             (F.lit(number < PIVOT_ROUNDS) & (F.count("*") > SMALL_BUCKET)).alias("large"))
