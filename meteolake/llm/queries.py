@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import (decontamination, language, ngram_join, packing, search, token_counts, token_store, toxicity,
-                           url_filter)
+from meteolake.llm import (decontamination, language, ngram_join, packing, search, shuffled_shards, token_counts,
+                           token_store, toxicity, url_filter, whitening)
 from meteolake.llm.staging import id_remainder
 from meteolake.session import new_work_dir
 
@@ -87,3 +87,21 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 5) == 0
     model = toxicity.train_toxicity_model(docs, labels.where(~held_out))
     return toxicity.toxicity_scores(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their eight leading components, scaled to unit variance.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    return whitening.whitened_vectors(table(spark, tables_dir, "embeddings"), 8) \
+        .withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents shuffled to 24 shards of equal length and read their places back."""
+    path, docs = new_work_dir(spark, "shards"), table(spark, tables_dir, "documents")
+    shuffled_shards.write_shuffled_shards(docs, path, 24)
+    return shuffled_shards.shard_places(spark, path, docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
