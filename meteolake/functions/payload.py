@@ -2,8 +2,9 @@
 
 A message value is UTF-8 JSON.  Bytes that are not valid UTF-8 are replaced
 by U+FFFD before parsing.  Parsing uses a fixed schema: a value of the wrong
-JSON type becomes null while the rest of the document is kept, and a value
-that is not one JSON object gives null in every field.
+JSON type becomes null while the rest of the document is kept (Spark's parser
+would turn a number into text), and a value that is not one JSON object gives
+null in every field.
 """
 
 from __future__ import annotations
@@ -22,15 +23,36 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _only_object(text: Column, schema: T.StructType) -> Column:
-    """A one-element array with the text's object, or null if it is not exactly one.
+def _strings_open(kind: T.DataType) -> T.DataType:
+    """The type with every string left as the JSON value it is."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _strings_open(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_strings_open(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _strings_closed(value: Column, kind: T.DataType) -> Column:
+    """A value parsed with ``_strings_open``: strings as text, other values in their place null."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if _strings_open(kind) == kind:
+        return value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _strings_closed(item, kind.elementType))
+    fields = [_strings_closed(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _only_object(text: Column, schema: T.StructType, get=lambda found: found) -> Column:
+    """A one-element array with ``get`` of the text's object, or null if it is not exactly one.
 
     The text is parsed as the content of a JSON array: anything cut off, or
     anything after the object, then spoils the array or adds an element.  The
     lambda refers to the parsed value, so that the text is parsed once.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, get(found[0])))
 
 
 def payload_fields(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
@@ -42,7 +64,7 @@ def payload_fields(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Colum
     would parse a further time.)  A row whose text is not one complete JSON
     object gets nulls in every field; no row is dropped.
     """
-    return F.inline(_only_object(text, schema))
+    return F.inline(_only_object(text, _strings_open(schema), lambda found: _strings_closed(found, schema)))
 
 
 def is_json_object(text: Column) -> Column:
@@ -53,6 +75,6 @@ def is_json_object(text: Column) -> Column:
 
 
 def top_level_text(text: Column, field: str) -> Column:
-    """A top-level field of a JSON object as text (strings lose their quotes)."""
+    """A top-level field as text (strings lose their quotes); null if the text is not one JSON object."""
     schema = T.StructType([T.StructField(field, T.StringType())])
-    return F.from_json(text, schema).getField(field)
+    return F.get(_only_object(text, schema, lambda found: found.getField(field)), F.lit(0))

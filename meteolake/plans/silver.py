@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.operators import silver_audit as audit
@@ -14,11 +11,10 @@ from meteolake.operators.transforms import union_silver_feeds as union_feeds
 from meteolake.schemas import SILVER_PARTITIONS, SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, use_utc
 from meteolake.sinks.files import planned_files
+from meteolake.sinks.versions import VersionedTable
 from meteolake.sources.lake import read_silver
 from meteolake.sources.tables import read_table
 
-CURRENT = "_CURRENT"
-
 
 def _silver(spark: SparkSession, tables_dir: str, name: str = "silver_stream") -> DataFrame:
     use_utc(spark)
@@ -76,53 +72,24 @@ def ingestion_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.ingestion_lag_quantiles(_silver(spark, tables_dir))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The version folder that readers of a compacted table should use.
-
-    Each committed version has a pointer file ``_CURRENT_<millis>_<id>``;
-    the newest pointer names the current version.
-    """
-    p, fs = _fs(spark, f"{table_root}/{CURRENT}_*")
-    found = fs.globStatus(p)
-    names = sorted(str(st.getPath().getName()) for st in (found or []))
-    if not names:
-        return None
-    return f"{table_root}/_v{names[-1].split('_', 3)[3]}"
+    """The version folder that readers of a compacted table should use."""
+    version = VersionedTable(spark, table_root).current()
+    return version.path if version else None
 
 
 def compact_partitions_job(spark: SparkSession, silver: DataFrame, table_root: str,
                            by=SILVER_PARTITIONS, max_records_per_file: int = 2_000_000) -> str:
     """Rewrite Silver into a few large files per partition.
 
-    The rows go to a new hidden version folder.  Only when every file is
-    committed is a pointer to it published (written under a temporary name,
-    then renamed), so readers see either the old or the new version, never
-    a partial rewrite.  The number of files of each folder is planned from
-    its row count (see ``planned_files``), so hot folders are split across
-    tasks and ``maxRecordsPerFile`` bounds each file.  Returns the new
-    version folder.
+    Readers see either the old or the new version (see ``sinks.versions``).
+    The number of files of each folder is planned from its row count (see
+    ``planned_files``), so hot folders are split across tasks and
+    ``maxRecordsPerFile`` bounds each file.  Returns the new version folder.
     """
-    vid = uuid.uuid4().hex[:12]
-    target = f"{table_root}/_v{vid}"
-    planned_files(silver, by, max_records_per_file).write.mode("errorifexists") \
-        .option("maxRecordsPerFile", max_records_per_file).partitionBy(*by).parquet(target)
-    pointer = f"{CURRENT}_{int(time.time() * 1000):015d}_{vid}"
-    tmp, fs = _fs(spark, f"{table_root}/_tmp{pointer}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(f"_v{vid}\n", "utf-8"))
-    finally:
-        out.close()
-    final, _ = _fs(spark, f"{table_root}/{pointer}")
-    if not fs.rename(tmp, final):
-        raise RuntimeError(f"could not publish {pointer}")
-    return target
+    return VersionedTable(spark, table_root).replace(
+        lambda target: planned_files(silver, by, max_records_per_file).write
+        .option("maxRecordsPerFile", max_records_per_file).partitionBy(*by).parquet(target))
 
 
 def compact_silver_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.operators import live
 from meteolake.operators.aggregates import gold_drift, order_hourly
 from meteolake.plans.topic import hourly_gold_from_messages
 from meteolake.sources.tables import read_table
 from meteolake.schemas import SILVER_STREAM_SCHEMA
-from meteolake.session import new_work_dir, path_exists, use_utc
+from meteolake.session import new_work_dir, use_utc
 from meteolake.sources.lake import read_silver
 from meteolake.sources.messages import table_message_stream
-from meteolake.streaming import jobs
+from meteolake.streaming import gate, jobs, live as live_jobs
 
 HOUR_KEY = ["city", "report_date", "report_hour"]
 
@@ -83,27 +84,29 @@ def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch of the gated stream: its verdict and where rows went.
-
-    ``batch_id, row_count, null_count, anomaly_count, passed`` from the
-    verdict log, with ``silver_rows`` appended to Silver and
-    ``quarantined_messages`` sent whole to quarantine.
-    """
+    """Every message of the gated stream, with its minute and where the gate sent it."""
     work = new_work_dir(spark, "stream-gated")
-    paths = {n: f"{work}/{n}" for n in ("silver", "quarantine", "verdicts")}
-    _drain(jobs.stream_with_quarantine_job(
-        _source(spark, tables_dir), paths["silver"], paths["quarantine"], paths["verdicts"],
-        f"{work}/checkpoint", available_now=True))
-    verdicts = spark.read.parquet(paths["verdicts"])
-    for name, label in (("silver", "silver_rows"), ("quarantine", "quarantined_messages")):
-        if path_exists(spark, paths[name]):
-            counts = spark.read.schema("batch_id long").parquet(paths[name]).groupBy("batch_id").agg(F.count(F.lit(1)).alias(label))
-            verdicts = verdicts.join(counts, "batch_id", "left")
-        else:
-            verdicts = verdicts.withColumn(label, F.lit(None).cast("bigint"))
-    return verdicts.select(F.col("batch_id").cast("bigint").alias("batch_id"), "row_count", "null_count", "anomaly_count", "passed",
-                           F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
-                           F.coalesce("quarantined_messages", F.lit(0)).alias("quarantined_messages"))
+    gated = gate.GatedStream(spark, f"{work}/silver", f"{work}/quarantine", f"{work}/verdicts", f"{work}/held")
+    _drain(gated.start(_source(spark, tables_dir), f"{work}/checkpoint", available_now=True))
+    gated.finish()
+    return gated.routed_messages()
+
+
+def stream_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city's latest observation, as served after the last message."""
+    work = new_work_dir(spark, "stream-conditions")
+    _drain(live_jobs.current_conditions_job(_source(spark, tables_dir), f"{work}/table", f"{work}/checkpoint",
+                                            available_now=True))
+    return live_jobs.read_served(spark, f"{work}/table", live.CONDITIONS).select(
+        "city", "temperature", "humidity", "sky_condition", "actual_weather_time", "updated_at")
+
+
+def silent_city_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All silences of more than three hours that the stream has raised an alarm for."""
+    work = new_work_dir(spark, "stream-silences")
+    _drain(live_jobs.silent_city_job(_source(spark, tables_dir), f"{work}/table", f"{work}/alarms", f"{work}/checkpoint",
+                                     available_now=True))
+    return live.silences(live_jobs.read_served(spark, f"{work}/table", live.SPANS), live_jobs.QUIET)
 
 
 def stream_gold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,18 @@ def test_quoted_nan_is_text_and_bare_nan_a_number(spark):
     found = [r["main"] for r in parse_messages(rows.messages(spark, [quoted, bare])).orderBy("offset").collect()]
     assert found[0]["temp"] is None and found[0]["humidity"] == 50
     assert found[1]["temp"] != found[1]["temp"]
+
+
+def test_names_and_descriptions_of_another_type_are_null(spark):
+    values = [rows.payload(name=123, sky=7), rows.payload(name={"a": 1}, sky=None), rows.payload(name="123", sky="7")]
+    found = parse_messages(rows.messages(spark, values)).orderBy("offset").collect()
+    assert [(r.name, r.weather[0].description) for r in found] == [(None, None), (None, None), ("123", "7")]
+
+
+def test_error_messages_come_from_whole_objects_only(spark):
+    from meteolake.operators.api import failed_responses
+    # Made-up error bodies.
+    bodies = ['{"message":"m"}', '{"message":"m"} junk', '{"message":5}', "<html>", "[]", None, "{}"]
+    polls = spark.createDataFrame([(i, "A", 500, b) for i, b in enumerate(bodies)],
+                                  "request_id long, city_query string, status int, body string")
+    assert [r.message for r in failed_responses(polls).orderBy("request_id").collect()] == ["m", None, "5"] + [None] * 4

@@ -75,20 +75,6 @@ def test_stream_dedup_and_hourly_gold_keep_state_across_restarts(spark, tmp_path
     assert kyiv0.total_measurements == 4 and kyiv0.max_temp == 20.0
 
 
-def test_gated_stream_routes_whole_batches(spark, tmp_path):
-    src = tmp_path / "topic"
-    _drop_file(spark, src, "a", [rows.payload("A", 1704067200, 1.0)], 0)
-    _drop_file(spark, src, "b", [rows.payload("B", 1704067200, 99.0), rows.payload("C", 1704067200, 2.0)], 10)
-    silver, quarantine, verdicts = (str(tmp_path / n) for n in ("silver", "quarantine", "verdicts"))
-    ckpt = str(tmp_path / "ckpt")
-    _run(jobs.stream_with_quarantine_job(_source(spark, src), silver, quarantine, verdicts, ckpt,
-                                         available_now=True))
-    assert [r.city for r in spark.read.parquet(silver).collect()] == ["A"]
-    assert spark.read.parquet(quarantine).count() == 2
-    v = {r.batch_id: r.passed for r in spark.read.parquet(verdicts).collect()}
-    assert sorted(v.values()) == [False, True]
-
-
 def test_monitor_is_an_independent_consumer(spark, tmp_path):
     src = tmp_path / "topic"
     _drop_file(spark, src, "a", [rows.payload(), '{"cod":404}', "junk"], 0)
