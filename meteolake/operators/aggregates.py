@@ -78,11 +78,99 @@ def daily_stats(silver: DataFrame, time_col: str = "actual_weather_time") -> Dat
     )
 
 
+DAY = ("city", "year", "month", "day")
+#: What daily totals hold besides their key, and how two totals of a day are joined.
+_TOTALS = {"rows": F.sum, "temps": F.sum, "hundredths": F.sum, "inexact": F.sum, "temp_sum": F.sum, "max_temp": F.max,
+           "min_temp": F.min, "humidities": F.sum, "humidity_sum": F.sum, "increments": F.sum}
+
+
+def daily_totals(silver: DataFrame, time_col: str = "actual_weather_time") -> DataFrame:
+    """Sums and extremes per city and UTC observation day, which can be added up later.
+
+    Temperatures are summed in whole hundredths, so means do not depend on how
+    rows were divided; a value that is none is counted in ``inexact``.
+    """
+    t, temp, time = F.col("temperature"), F.col("temperature").cast("double"), F.col(time_col)
+    usable = ~F.isnan(temp) & (F.abs(temp) <= 1.0e6)
+    hundredths = F.when(usable, F.round(temp * 100).cast("long"))
+    inexact = t.isNotNull() & ~F.coalesce(hundredths / F.lit(100.0) == temp, F.lit(False))
+    return silver.groupBy("city", F.year(time).alias("year"), F.month(time).alias("month"), F.dayofmonth(time).alias("day")) \
+        .agg(F.count("*").alias("rows"), F.count(t).alias("temps"), F.sum(hundredths).alias("hundredths"),
+             F.count_if(inexact).alias("inexact"), F.sum(temp).alias("temp_sum"), F.max(t).alias("max_temp"),
+             F.min(t).alias("min_temp"), F.count("humidity").alias("humidities"), F.sum("humidity").alias("humidity_sum"),
+             F.lit(1).cast("long").alias("increments"))
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row per day from any number of daily totals."""
+    return totals.groupBy(*DAY).agg(*[join(c).alias(c) for c, join in _TOTALS.items()])
+
+
+def daily_stats_of_totals(totals: DataFrame) -> DataFrame:
+    """Daily Gold from added-up totals, with the number of increments behind each row."""
+    exact = F.col("hundredths") / (F.col("temps") * 100.0)
+    mean = F.when(F.col("inexact") > 0, F.col("temp_sum") / F.col("temps")).otherwise(exact)
+    return totals.select(
+        *DAY, F.when(F.col("temps") > 0, mean).alias("avg_temp"), "max_temp", "min_temp",
+        F.when(F.col("humidities") > 0, F.col("humidity_sum") / F.col("humidities")).alias("avg_humidity"),
+        F.col("rows").alias("measurements_count"), F.col("increments").cast("int").alias("increments"))
+
+
 def order_daily(gold: DataFrame) -> DataFrame:
     """Ascending by date, then city; nulls first."""
     return gold.orderBy(*[F.col(c).asc_nulls_first() for c in ("year", "month", "day", "city")])
 
 
+def _fingerprints(gold: DataFrame) -> DataFrame:
+    """One number per report date that tells tables apart, in whatever order their rows come."""
+    row = F.xxhash64("city", "report_hour", *[c for c in GOLD_MEASURES if c != "current_sky"])
+    return gold.groupBy("report_date").agg(F.struct(F.count("*").alias("hours"), F.bit_xor(row).alias("rows")).alias("print"))
+
+
+def differing_dates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Report dates (the null date too) on which two hourly Gold tables are not alike."""
+    a, b = _fingerprints(left), _fingerprints(right).withColumnsRenamed({"report_date": "other_date", "print": "other"})
+    return a.join(b, a["report_date"].eqNullSafe(b["other_date"]), "full_outer") \
+        .where(~F.col("print").eqNullSafe(F.col("other"))) \
+        .select(F.coalesce("report_date", "other_date").alias("report_date"))
+
+
+def stale_dates(written: DataFrame, rebuilt: DataFrame, silver: DataFrame) -> DataFrame:
+    """Report dates of a written hourly Gold that a rebuild from Silver would change.
+
+    Counts the hours that only one of them has and those that differ.  Where
+    Silver holds differing reports of one observation, a rebuild may choose
+    another one, so only the number of measurements is compared there.
+    ``current_sky`` is never compared.  Dates are compared by fingerprint first,
+    and only the hours of differing ones are joined.
+    """
+    dates = differing_dates(written, rebuilt)
+
+    def of_dates(rows: DataFrame, day) -> DataFrame:
+        return rows.join(dates.select(F.col("report_date").alias("_date")), day.eqNullSafe(F.col("_date")), "left_semi")
+
+    time = F.col("actual_weather_time")
+    reported = F.struct("temperature", "humidity")
+    disputed = of_dates(silver, F.to_date(time)).groupBy("city", time) \
+        .agg(F.min(reported).alias("least"), F.max(reported).alias("most")).where(~F.col("least").eqNullSafe(F.col("most"))) \
+        .select(F.col("city").alias("d_city"), F.date_trunc("hour", time).alias("d_hour")).distinct().withColumn("disputed", F.lit(True))
+    measures = [c for c in GOLD_MEASURES if c not in ("current_sky", "total_measurements")]
+    old = of_dates(written, F.col("report_date")).select(
+        F.col("city").alias("w_city"), F.col("report_date").alias("w_date"), F.col("report_hour").alias("w_hour"),
+        F.col("total_measurements").alias("w_total"), F.struct(*measures).alias("w_measures"), F.lit(True).alias("in_written"))
+    new = of_dates(rebuilt, F.col("report_date")).select(
+        "city", "report_date", "report_hour", "total_measurements", F.struct(*measures).alias("measures"),
+        F.lit(True).alias("in_rebuilt"))
+    hours = new.join(old, new["city"].eqNullSafe(old["w_city"]) & new["report_hour"].eqNullSafe(old["w_hour"]), "full_outer") \
+        .join(disputed, F.col("city").eqNullSafe(F.col("d_city")) & F.col("report_hour").eqNullSafe(F.col("d_hour")), "left")
+    missing, extra = F.col("in_written").isNull(), F.col("in_rebuilt").isNull()
+    changed = ~missing & ~extra & (~F.col("total_measurements").eqNullSafe(F.col("w_total")) | (
+        F.col("disputed").isNull() & ~F.col("measures").eqNullSafe(F.col("w_measures"))))
+    return hours.groupBy(F.when(extra, F.col("w_date")).otherwise(F.col("report_date")).alias("report_date")).agg(
+        F.count_if(missing).alias("missing_hours"), F.count_if(extra).alias("extra_hours"),
+        F.count_if(changed).alias("changed_hours")).where("missing_hours + extra_hours + changed_hours > 0")
+
+
 GOLD_MEASURES = ["avg_temp", "max_temp", "min_temp", "max_humidity", "total_measurements", "current_sky"]
 
 
