@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteolake.operators import silver_audit as audit
+from meteolake.operators import matching, silver_audit as audit
 from meteolake.operators.aggregates import dedup_observations as dedup
 from meteolake.operators.quality import null_violations, quality_gate, range_violations
 from meteolake.operators.transforms import union_silver_feeds as union_feeds
 from meteolake.schemas import SILVER_PARTITIONS, SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, use_utc
+from meteolake.sinks.clustered import cluster_job
 from meteolake.sinks.files import planned_files
 from meteolake.sinks.versions import VersionedTable
 from meteolake.sources.lake import read_silver
@@ -98,3 +100,20 @@ def compact_silver_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     compact_partitions_job(spark, _silver(spark, tables_dir), root)
     cols = [f.name for f in SILVER_STREAM_SCHEMA.fields]
     return read_silver(spark, current_version(spark, root)).select(*cols)
+
+
+def cluster_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rewritten so that filters on city and on time each read a small part of it."""
+    table = VersionedTable(spark, new_work_dir(spark, "silver-clustered"))
+    silver = _silver(spark, tables_dir)
+    return spark.read.schema(silver.schema).parquet(cluster_job(silver, table))
+
+
+def match_feeds_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batch observation beside the nearest streaming one within ten minutes."""
+    batch = matching.distinct_observations(_silver(spark, tables_dir, "silver_batch"), "observation_time")
+    stream = matching.distinct_observations(_silver(spark, tables_dir), "actual_weather_time")
+    return matching.match_nearest(batch, stream, 600).select(
+        "city", F.col("at").alias("observation_time"), F.col("temperature").alias("batch_temperature"),
+        F.col("match_at").alias("stream_time"), F.col("match_temperature").alias("stream_temperature"),
+        (F.col("match_temperature") - F.col("temperature")).alias("difference"))
