@@ -135,6 +135,16 @@ def differing_dates(left: DataFrame, right: DataFrame) -> DataFrame:
         .select(F.coalesce("report_date", "other_date").alias("report_date"))
 
 
+def disputed_hours(silver: DataFrame) -> DataFrame:
+    """Hours (city, hour) with an observation reported with differing values.
+
+    Deduplication has a choice there, so Gold built in another way may differ.
+    """
+    reported, time = F.struct("temperature", "humidity"), F.col("actual_weather_time")
+    return silver.groupBy("city", time).agg(F.min(reported).alias("least"), F.max(reported).alias("most")) \
+        .where(~F.col("least").eqNullSafe(F.col("most"))).select("city", F.date_trunc("hour", time).alias("hour")).distinct()
+
+
 def stale_dates(written: DataFrame, rebuilt: DataFrame, silver: DataFrame) -> DataFrame:
     """Report dates of a written hourly Gold that a rebuild from Silver would change.
 
@@ -149,11 +159,8 @@ def stale_dates(written: DataFrame, rebuilt: DataFrame, silver: DataFrame) -> Da
     def of_dates(rows: DataFrame, day) -> DataFrame:
         return rows.join(dates.select(F.col("report_date").alias("_date")), day.eqNullSafe(F.col("_date")), "left_semi")
 
-    time = F.col("actual_weather_time")
-    reported = F.struct("temperature", "humidity")
-    disputed = of_dates(silver, F.to_date(time)).groupBy("city", time) \
-        .agg(F.min(reported).alias("least"), F.max(reported).alias("most")).where(~F.col("least").eqNullSafe(F.col("most"))) \
-        .select(F.col("city").alias("d_city"), F.date_trunc("hour", time).alias("d_hour")).distinct().withColumn("disputed", F.lit(True))
+    disputed = disputed_hours(of_dates(silver, F.to_date("actual_weather_time"))) \
+        .withColumnsRenamed({"city": "d_city", "hour": "d_hour"}).withColumn("disputed", F.lit(True))
     measures = [c for c in GOLD_MEASURES if c not in ("current_sky", "total_measurements")]
     old = of_dates(written, F.col("report_date")).select(
         F.col("city").alias("w_city"), F.col("report_date").alias("w_date"), F.col("report_hour").alias("w_hour"),

@@ -24,11 +24,11 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def publish_responses(responses: DataFrame) -> DataFrame:
-    """Status-200 responses as unkeyed topic messages (``key, value``)."""
+    """Status-200 responses as unkeyed topic messages; a header names the request."""
+    header = F.struct(F.lit("request_id").alias("key"), F.col("request_id").cast("string").cast("binary").alias("value"))
     return successful_responses(responses).select(
-        "request_id",
         F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("body"), "UTF-8").alias("value"))
+        F.encode(F.col("body"), "UTF-8").alias("value"), F.array(header).alias("headers"))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:

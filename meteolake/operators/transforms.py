@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,11 +123,6 @@ def monitor_lines(payloads: DataFrame, keep: tuple[str, ...] = POSITION) -> Data
     )
 
 
-def union_parts(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate by column name, keeping repeats; missing columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def union_silver_feeds(stream: DataFrame, batch: DataFrame) -> DataFrame:
     """Both Silver feeds with the current column set and a ``feed`` label.
 

@@ -37,8 +37,9 @@ def publish_responses_job(spark: SparkSession, responses: DataFrame, failures_pa
     to files of the same ``key, value`` layout; failed polls are appended
     to ``failures_path`` with their status and the API's message.
     """
-    publish_messages(ops.publish_responses(responses), fmt, options, path)
-    append_table(ops.failed_responses(responses), failures_path)
+    accepted, failed = ops.split_responses(responses)
+    publish_messages(ops.publish_responses(accepted), fmt, options, path)
+    append_table(failed, failures_path)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,11 +51,10 @@ def publish_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish successful poll bodies as unkeyed messages, to files that stand in
     for the topic, and return the messages written."""
     work = new_work_dir(spark, "publish")
-    responses = _responses(spark, tables_dir)
-    messages = ops.publish_responses(responses)
-    messages.write.parquet(f"{work}/topic")
-    append_table(ops.failed_responses(responses), f"{work}/failures")
-    return spark.read.schema(messages.schema).parquet(f"{work}/topic")
+    publish_responses_job(spark, _responses(spark, tables_dir), f"{work}/failures", "parquet", path=f"{work}/topic")
+    columns = "key binary, value binary, headers array<struct<key: string, value: binary>>"
+    request = F.col("headers")[0]["value"].cast("string").cast("long")
+    return spark.read.schema(columns).parquet(f"{work}/topic").select(request.alias("request_id"), "key", "value")
 
 
 def land_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

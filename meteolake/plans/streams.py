@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import live
-from meteolake.operators.aggregates import gold_drift, order_hourly
-from meteolake.plans.topic import hourly_gold_from_messages
+from meteolake.operators.aggregates import disputed_hours, gold_drift, order_hourly
+from meteolake.plans.topic import hourly_gold_from_messages, silver_from_messages
 from meteolake.sources.tables import read_table
 from meteolake.schemas import SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, use_utc
@@ -112,10 +112,14 @@ def silent_city_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_gold_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours where the streamed hourly Gold differs from a batch rebuild.
 
-    Both are computed from the topic; differences come only from
-    observations re-polled with different values, where the stream keeps
-    the first one seen.
+    Both are computed from the topic.  Where an observation was reported with
+    differing values, each may rightly keep another report, so such hours count
+    only if they are missing or their numbers of measurements differ.
     """
     streamed = stream_hourly_gold(spark, tables_dir)
-    batch = hourly_gold_from_messages(read_table(spark, tables_dir, "weather_messages"))
-    return gold_drift(streamed, batch)
+    messages = read_table(spark, tables_dir, "weather_messages")
+    drift = gold_drift(streamed, hourly_gold_from_messages(messages))
+    disputed = disputed_hours(silver_from_messages(messages))
+    excused = F.col("in_stream") & F.col("in_batch") & ~F.array_contains("differs_in", "total_measurements")
+    return drift.join(disputed, excused & drift["city"].eqNullSafe(disputed["city"])
+                      & drift["report_hour"].eqNullSafe(disputed["hour"]), "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from meteolake.schemas import SILVER_PARTITIONS
 ROWS_PER_FILE = 2_000_000
 
 
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tasks(df: DataFrame, files: int = 0) -> int:
+    """As many tasks as files are due, and no fewer than the session's shuffle partitions."""
+    return max(files, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _balanced(df: DataFrame, by) -> DataFrame:
@@ -48,8 +50,10 @@ def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> Data
     retried task writes the same rows.
 
     Only folders larger than one file need a slice count, at most
-    ``rows / rows_per_file`` of them; adaptive execution picks the join.
+    ``rows / rows_per_file`` of them; adaptive execution picks the join.  The
+    number of tasks grows with the rows, so that none writes more than a few files' worth.
     """
+    files = math.ceil(df.count() / rows_per_file)
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") > rows_per_file) \
         .withColumn("_slices", F.ceil(F.col("_rows") / F.lit(rows_per_file))).drop("_rows")
@@ -57,7 +61,7 @@ def planned_files(df: DataFrame, by, rows_per_file: int = ROWS_PER_FILE) -> Data
     joined = df.join(hot, cond, "left").select(df["*"], hot["_slices"])
     slices = F.coalesce(F.col("_slices"), F.lit(1))
     sliced = joined.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), slices))
-    return sliced.repartition(_tasks(df), *by, "_slice").drop("_slices", "_slice")
+    return sliced.repartition(_tasks(df, files), *by, "_slice").drop("_slices", "_slice")
 
 
 def append_partitioned(df: DataFrame, path: str, by=SILVER_PARTITIONS, planned: bool = False) -> None:
@@ -97,25 +101,13 @@ def append_table(df: DataFrame, path: str, by=()) -> None:
 
 def publish_messages(messages: DataFrame, fmt: str = "kafka",
                      options: dict[str, str] | None = None, path: str | None = None) -> None:
-    """Write ``key, value`` rows as topic messages.
+    """Write ``key, value, headers`` rows as topic messages.
 
     With ``fmt="kafka"`` pass ``kafka.bootstrap.servers`` and ``topic``.  Any
-    file format keeps the same two columns (useful where no broker exists).
+    file format keeps the same columns (useful where no broker exists).
     """
-    w = messages.select("key", "value").write.format(fmt).options(**(options or {}))
+    w = messages.select("key", "value", "headers").write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         w.save()
     else:
         w.mode("append").save(path)
-
-
-def land_raw_json(docs: DataFrame, path: str) -> None:
-    """Land raw documents as JSON Lines, one folder per landing date.
-
-    Each line holds ``object_key, last_modified, size_bytes, body`` (the
-    document text escaped inside ``body``), so documents keep their names
-    without one file per document.  Read back with ``read_landed_json``.
-    """
-    docs.select("object_key", "last_modified", "size_bytes", "body") \
-        .withColumn("landed_on", F.to_date("last_modified")) \
-        .write.mode("append").partitionBy("landed_on").json(path)

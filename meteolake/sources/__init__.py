@@ -3,8 +3,8 @@
 from meteolake.sources.tables import read_table
 from meteolake.sources.messages import read_message_stream, read_messages
 from meteolake.sources.lake import (
-    read_gold, read_raw_documents, read_raw_json, read_silver,
+    read_gold, read_raw_documents, read_silver,
 )
 
 __all__ = ["read_table", "read_message_stream", "read_messages", "read_gold",
-           "read_raw_documents", "read_raw_json", "read_silver"]
+           "read_raw_documents", "read_silver"]

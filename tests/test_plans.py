@@ -64,3 +64,32 @@ def test_top_cities_are_limited_before_the_shuffle(spark, tables):
 def test_dedup_and_hourly_aggregate_partially(spark, tables):
     plan = plan_of(topic.hourly_stats_from_messages(spark, tables))
     assert plan.count("partial_min(struct") == 1 and "partial_count(" in plan
+
+
+def test_refresh_scans_silver_by_time(spark, tables):
+    from datetime import date
+    silver_rows = spark.read.parquet(f"{tables}/silver_stream.parquet")
+    days = [date(2024, 3, 1), date(2024, 3, 2), date(2024, 7, 9)]
+    found = silver_rows.filter(gold.on_days("actual_weather_time", days))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(actual_weather_time" in plan_of(found)
+    ranges = found._jdf.queryExecution().optimizedPlan().toString().count("actual_weather_time#")
+    whole = silver_rows._jdf.queryExecution().optimizedPlan().toString().count("actual_weather_time#")
+    assert ranges - whole == 4  # two bounds each for the neighbouring days and for the single one
+    assert found.count() == silver_rows.filter(F.to_date("actual_weather_time").isin(days)).count() > 0
+
+
+def test_serving_table_is_read_in_parts(spark, tables):
+    from meteolake.sinks.jdbc import export_jdbc, read_jdbc
+    from meteolake.plans.gold import hourly_gold, in_process_database
+    db = in_process_database()
+    rows = hourly_gold(spark.read.parquet(f"{tables}/silver_stream.parquet"))
+    export_jdbc(rows, db["url"], db["table"], db["properties"])
+    served = read_jdbc(spark, db["url"], db["table"], db["properties"], rows.schema, "report_date", parts=4)
+    assert served.rdd.getNumPartitions() == 5 and served.count() == rows.count()
+
+
+def test_write_tasks_grow_with_the_rows(spark):
+    from meteolake.sinks.files import planned_files
+    rows = spark.range(1000).selectExpr("id % 3 AS k", "id")
+    planned = planned_files(rows, ["k"], rows_per_file=20)
+    assert "50)" in plan_of(planned) or ", 50" in plan_of(planned)

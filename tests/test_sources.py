@@ -1,30 +1,14 @@
-"""Readers: multi-line raw JSON, Gold with markers, topic copies; time zones."""
+"""Readers: Gold with markers, topic copies; time zones."""
 
 import rows
 from meteolake.operators.transforms import (
-    filter_success, flatten_observations, flatten_raw_batch, parse_messages,
+    filter_success, flatten_observations, parse_messages,
 )
-from meteolake.schemas import DAILY_GOLD_SCHEMA, PAYLOAD_SCHEMA
-from meteolake.sources.lake import read_gold, read_raw_json
+from meteolake.schemas import DAILY_GOLD_SCHEMA
+from meteolake.sources.lake import read_gold
 from meteolake.sources.messages import read_messages
 
 
-def test_raw_json_documents_and_empty_folder(spark, tmp_path):
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    (folder / "weather_Kyiv_20240101_000000.json").write_text(
-        '{\n  "name": "Kyiv",\n  "dt": 1704067200,\n  "main": {"temp": 5, "humidity": 40},\n'
-        '  "weather": [{"description": "mist"}],\n  "cod": 200\n}\n')
-    (folder / "notes.txt").write_text("not a document")
-    df = read_raw_json(spark, str(folder), PAYLOAD_SCHEMA)
-    got = flatten_raw_batch(df, keep=("source_file",)).collect()
-    assert len(got) == 1 and got[0].city == "Kyiv" and got[0].temperature == 5.0
-    assert got[0].source_file.endswith("weather_Kyiv_20240101_000000.json")
-    empty = tmp_path / "empty"
-    empty.mkdir()
-    assert read_raw_json(spark, str(empty), PAYLOAD_SCHEMA).isEmpty()
-
-
 def test_gold_reader_skips_markers(spark, tmp_path):
     path = str(tmp_path / "gold")
     spark.createDataFrame([("A", 2024, 1, 1, 1.0, 1.0, 1.0, 1.0, 1)], DAILY_GOLD_SCHEMA) \
