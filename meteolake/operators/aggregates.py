@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import mean_of
@@ -178,6 +178,25 @@ def stale_dates(written: DataFrame, rebuilt: DataFrame, silver: DataFrame) -> Da
         F.count_if(changed).alias("changed_hours")).where("missing_hours + extra_hours + changed_hours > 0")
 
 
+def observation_versions(silver: DataFrame) -> DataFrame:
+    """Every version of each observation, with the time span in which Silver showed it.
+
+    The state at an arrival time is the row with the highest temperature, then
+    humidity, then sky condition; null ranks lowest and NaN highest.  Arrivals
+    that change nothing belong to the version before them; a state that returns
+    after another is a version of its own.  Rows without a city or a time are
+    left out.
+    """
+    state = F.max(F.struct("temperature", "humidity", "sky_condition")).alias("state")
+    states = silver.where(F.col("city").isNotNull() & F.col("actual_weather_time").isNotNull()) \
+        .groupBy(*OBSERVATION_KEY, "ingested_at").agg(state)
+    order = Window.partitionBy(*OBSERVATION_KEY).orderBy("ingested_at")
+    changes = states.withColumn("before", F.lag("state").over(order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select(
+        *OBSERVATION_KEY, F.row_number().over(order).alias("version"), "state.*", F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(order).alias("valid_to"))
+
+
 GOLD_MEASURES = ["avg_temp", "max_temp", "min_temp", "max_humidity", "total_measurements", "current_sky"]
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.session import cut_lineage
+
 
 def distinct_observations(silver: DataFrame, time_col: str) -> DataFrame:
     """One row (city, at, temperature) per city and time, with the highest temperature reported."""
@@ -39,3 +43,59 @@ def match_nearest(left: DataFrame, right: DataFrame, seconds: int) -> DataFrame:
         .agg(F.min(F.struct(distance.alias("distance"), "match_at", "match_temperature")).alias("match"))
     return left.join(best, ["city", "at"], "left") \
         .select("city", "at", "temperature", "match.match_at", "match.match_temperature")
+
+
+def nearest_places(places: DataFrame, wanted: int = 3) -> DataFrame:
+    """The nearest other places of each: (id, neighbour_id), equal distances to the smaller id.
+
+    ``places`` has a distinct ``id`` with ``latitude`` and ``longitude``.  They
+    are points on the unit sphere, where a straight line ranks like the way along
+    the surface, also across the 180th meridian.  Space is cut into cells, and a
+    place is compared with those of its own and the adjoining cells.  Whoever has
+    enough neighbours within one cell's width is done; the others go on with
+    cells of double width, until a cell holds the whole sphere.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = cut_lineage(places.select("id", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
+                                       F.sin(lat).alias("z")))
+    count = points.count()
+    width = math.sqrt(8 * (wanted + 1) / max(1, count))
+    left, found = points, None
+    while True:
+        def cell(axis: str) -> Column:
+            return F.floor(F.col(axis) / F.lit(width))
+
+        around = F.sequence(F.lit(-1), F.lit(1))
+        others = points.select(F.col("id").alias("neighbour_id"), *[F.col(a).alias(f"n_{a}") for a in "xyz"],
+                               *[cell(a).alias(f"c_{a}") for a in "xyz"])
+        asking = left
+        for axis in "xyz":
+            asking = asking.withColumn("step", F.explode(around)).withColumn(f"c_{axis}", cell(axis) + F.col("step")).drop("step")
+        apart = F.sqrt(sum(((F.col(a) - F.col(f"n_{a}")) ** 2 for a in "xyz"), F.lit(0.0)))
+        ranked = asking.join(others, [f"c_{a}" for a in "xyz"]).where("id != neighbour_id") \
+            .select("id", "neighbour_id", apart.alias("distance")) \
+            .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))) \
+            .where(F.col("rank") <= wanted)
+        everywhere = width >= 2
+        if not everywhere:  # farther ones might lie outside the cells seen
+            ranked = ranked.withColumn("sure", F.count_if(F.col("distance") <= width).over(Window.partitionBy("id"))) \
+                .where(F.col("sure") == wanted)
+        near = cut_lineage(ranked.select("id", "neighbour_id"))
+        found = near if found is None else found.unionByName(near)
+        left = left.join(near.select("id").distinct(), "id", "left_anti")
+        if everywhere or left.isEmpty():
+            return found
+        width *= 2
+
+
+def neighbour_means(daily: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each place's daily mean beside the unweighted mean of its neighbours on the same date.
+
+    ``daily`` has (city_id, local_date, mean_temp).  Days on which the place or
+    all of its neighbours have no mean are left out.
+    """
+    known = daily.where("mean_temp IS NOT NULL").select("city_id", "local_date", "mean_temp")
+    of_neighbours = known.withColumnRenamed("city_id", "neighbour_id").join(neighbours, "neighbour_id") \
+        .groupBy(F.col("id").alias("city_id"), "local_date") \
+        .agg(F.avg("mean_temp").alias("neighbour_mean"), F.count("*").cast("int").alias("neighbours"))
+    return known.join(of_neighbours, ["city_id", "local_date"])

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import api as ops
+from meteolake.operators.aggregates import daily_stats
+from meteolake.plans.raw import batch_to_silver_job
+from meteolake.schemas import DAILY_GOLD_SCHEMA, SILVER_BATCH_SCHEMA
 from meteolake.session import new_work_dir, path_exists, use_utc
-from meteolake.sinks.files import append_table, publish_messages
+from meteolake.sinks.files import append_partitioned, append_table, overwrite_table, publish_messages
+from meteolake.sources.lake import read_raw_documents
 from meteolake.sources.tables import read_table
 
 
@@ -24,7 +28,7 @@ def land_responses_job(spark: SparkSession, responses: DataFrame, landing_path:
     if path_exists(spark, landing_path):
         existing = spark.read.schema("object_key string").parquet(landing_path)
         docs = docs.join(existing, "object_key", "left_anti")
-    append_table(docs, landing_path, by=("landed_on",))
+    append_partitioned(docs, landing_path, ("landed_on",), planned=True)
     return docs
 
 
@@ -42,6 +46,29 @@ def publish_responses_job(spark: SparkSession, responses: DataFrame, failures_pa
     append_table(failed, failures_path)
 
 
+def polls_to_daily_gold_job(spark: SparkSession, responses: DataFrame, lake: str) -> DataFrame:
+    """The batch route from polls to daily Gold, with all its tables under ``lake``.
+
+    Lands accepted responses as documents, gates them by upload hour into Silver,
+    archive and quarantine, and overwrites daily Gold from all of Silver.
+    Every step skips what its tables hold already, so a rerun changes nothing.
+    """
+    land_responses_job(spark, responses, f"{lake}/landing")
+    batch_to_silver_job(spark, read_raw_documents(spark, f"{lake}/landing"), f"{lake}/silver", f"{lake}/archive",
+                        f"{lake}/quarantine", f"{lake}/manifest", new_work_dir(spark, "gate"))
+    silver = spark.read.schema(SILVER_BATCH_SCHEMA).parquet(f"{lake}/silver") if path_exists(spark, f"{lake}/silver") \
+        else spark.createDataFrame([], SILVER_BATCH_SCHEMA)
+    # The gate lets no null city pass; an empty one has the same folder as null.
+    named = silver.withColumn("city", F.coalesce("city", F.lit("")))
+    overwrite_table(daily_stats(named, "observation_time"), f"{lake}/daily-gold")
+    return spark.read.schema(DAILY_GOLD_SCHEMA).parquet(f"{lake}/daily-gold")
+
+
+def polls_to_daily_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily Gold of the poll results, by way of landing, gate and Silver."""
+    return polls_to_daily_gold_job(spark, _responses(spark, tables_dir), new_work_dir(spark, "polls"))
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "api_responses")

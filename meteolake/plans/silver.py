@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import matching, silver_audit as audit
-from meteolake.operators.aggregates import dedup_observations as dedup
+from meteolake.operators.aggregates import dedup_observations as dedup, observation_versions
 from meteolake.operators.quality import null_violations, quality_gate, range_violations
 from meteolake.operators.transforms import union_silver_feeds as union_feeds
 from meteolake.schemas import SILVER_PARTITIONS, SILVER_STREAM_SCHEMA
@@ -117,3 +117,8 @@ def match_feeds_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         "city", F.col("at").alias("observation_time"), F.col("temperature").alias("batch_temperature"),
         F.col("match_at").alias("stream_time"), F.col("match_temperature").alias("stream_temperature"),
         (F.col("match_temperature") - F.col("temperature")).alias("difference"))
+
+
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each observation, to reproduce what earlier reports showed."""
+    return observation_versions(_silver(spark, tables_dir))

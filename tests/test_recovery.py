@@ -3,15 +3,19 @@
 All rows are made up for the tests.
 """
 
+import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 import rows
-from meteolake.operators.aggregates import daily_stats, order_daily, stale_dates
+from meteolake.operators.aggregates import daily_stats, observation_versions, order_daily, stale_dates
+from meteolake.operators.matching import nearest_places
 from meteolake.operators.transforms import union_silver_feeds
 from meteolake.plans import raw
+from meteolake.plans.api import polls_to_daily_gold_job
 from meteolake.plans.gold import DailyGoldTotals, hourly_gold
 from meteolake.schemas import RAW_DOCUMENT_SCHEMA, SILVER_BATCH_SCHEMA, SILVER_STREAM_SCHEMA
 from meteolake.session import use_utc
@@ -32,7 +36,7 @@ def _keys(spark, path):
     return sorted(r.object_key[4] for r in spark.read.parquet(path).select("object_key").collect())
 
 
-@pytest.mark.parametrize("stopped_at", [None, "append_partitioned", "append_table", "overwrite_partitioned"])
+@pytest.mark.parametrize("stopped_at", [None, ("append_partitioned", 0), ("append_partitioned", 1), ("overwrite_partitioned", 0)])
 def test_a_stopped_release_is_completed_by_the_next_run(spark, tmp_path, monkeypatch, stopped_at):
     paths, docs = _quarantined(spark, tmp_path)
 
@@ -41,7 +45,9 @@ def test_a_stopped_release_is_completed_by_the_next_run(spark, tmp_path, monkeyp
 
     if stopped_at:
         with monkeypatch.context() as patch:
-            patch.setattr(raw, stopped_at, lambda *args, **options: 1 / 0)
+            name, after = stopped_at
+            write, calls = getattr(raw, name), iter(range(9))
+            patch.setattr(raw, name, lambda *args, **options: write(*args, **options) if next(calls) < after else 1 / 0)
             with pytest.raises(ZeroDivisionError):
                 release()
     assert sorted(r.city for r in release().collect()) == ["A", "B"]
@@ -85,3 +91,43 @@ def test_equal_gold_is_not_stale_and_differing_hours_are_counted(spark):
     hours = {str(r.report_date): (r.three + r.eight, r.eight, r.five) for r in gold.groupBy("report_date").agg(
         *[F.count_if(hour == h).alias(n) for h, n in ((3, "three"), (5, "five"), (8, "eight"))]).collect()}
     assert found == {d: counts for d, counts in hours.items() if any(counts)}
+
+
+def test_the_batch_route_can_be_run_again(spark, tmp_path):
+    use_utc(spark)
+    at = datetime(2024, 1, 1, 10, 0, 5, tzinfo=timezone.utc)
+    polls = spark.createDataFrame([
+        (1, "A", at, 200, rows.payload("A", temp=4.0), 1), (2, "B", at, 200, rows.payload("", temp=6.0), 1),
+        (3, "C", at + timedelta(hours=1), 200, rows.payload("C", temp=99.0), 1), (4, "D", at, 404, "{}", 1),
+    ], "request_id long, city_query string, requested_at timestamp, status int, body string, elapsed_ms int")
+    runs = [polls_to_daily_gold_job(spark, polls, str(tmp_path / "lake")).collect() for _ in range(2)]
+    assert sorted((r.city, r.avg_temp, r.measurements_count) for r in runs[0]) == [("", 6.0, 1), ("A", 4.0, 1)]
+    assert sorted(runs[0]) == sorted(runs[1])
+
+
+def test_versions_of_an_observation_follow_its_changes(spark):
+    use_utc(spark)
+    sent = [(0, 1.0), (1, 1.0), (2, None), (2, 3.0), (3, float("nan")), (4, float("nan")), (5, 1.0)]
+    silver = spark.createDataFrame([("A", t, 1, None, rows.BASE, rows.BASE + timedelta(hours=h), 2024, 1, 1) for h, t in sent]
+                                   + [(None, 1.0, 1, None, rows.BASE, rows.BASE, 2024, 1, 1)], SILVER_STREAM_SCHEMA)
+    found = observation_versions(silver).orderBy("version").collect()
+    assert [(r.version, str(r.temperature), r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in found] == \
+        [(1, "1.0", 0, 2), (2, "3.0", 2, 3), (3, "nan", 3, 5), (4, "1.0", 5, None)]
+
+
+@pytest.mark.parametrize("count", [1, 3, 60])
+def test_nearest_places_equal_brute_force(spark, count):
+    choose = random.Random(count)
+    # A dense cluster, a lone place, and places on both sides of the 180th meridian.
+    where = [(choose.uniform(49, 51), choose.uniform(29, 31)) for _ in range(count)]
+    if count > 3:
+        where[:5] = [(0.0, 179.9), (0.0, -179.9), (0.5, 179.5), (-89.0, 10.0), (0.0, -179.9)]
+    places = spark.createDataFrame([(i, *p) for i, p in enumerate(where)], "id long, latitude double, longitude double")
+
+    def apart(a, b):
+        (p, l), (q, m) = (tuple(map(math.radians, x)) for x in (a, b))
+        return math.asin(min(1, math.sqrt(math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((l - m) / 2) ** 2)))
+
+    expected = {(i, j) for i, a in enumerate(where)
+                for j in sorted((j for j in range(count) if j != i), key=lambda j: (round(apart(a, where[j]), 12), j))[:3]}
+    assert {tuple(r) for r in nearest_places(places).collect()} == expected
