@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.spans import chunks, mix, terms
 
-SEED_WORDS = 5      #: a candidate shares a run of so many words
-TILE_WORDS = 3      #: shortest run that is marked
+TILE_WORDS = 3      #: shortest run that is marked; sharing one makes a candidate
 COVERAGE = 0.7      #: least marked share of an item that counts as a leak
 #: Test items go along with the scan in blocks of about so many bytes.
 BLOCK_BYTES = 16 << 20
@@ -88,7 +87,7 @@ def _hashed(texts: list[str | None]) -> list[np.ndarray]:
 def item_blocks(benchmark: DataFrame) -> list[list[Item]]:
     """Test items as word hashes, in blocks of bounded size.
 
-    Items without text or of fewer than ``SEED_WORDS`` words cannot leak.
+    Items without text or of fewer than ``TILE_WORDS`` words cannot leak.
     """
     items = benchmark.where(F.length("text") > 0)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -98,28 +97,35 @@ def item_blocks(benchmark: DataFrame) -> list[list[Item]]:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) \
             .select(F.col("item_id").cast("long"), "text").distinct().collect()
         hashed = [Item(r["item_id"], w) for r, w in zip(rows, _hashed([r["text"] for r in rows]))]
-        blocks.append([i for i in hashed if len(i.words) >= SEED_WORDS])
+        blocks.append([i for i in hashed if len(i.words) >= TILE_WORDS])
     return [b for b in blocks if b]
 
 
 def _leaks_of_block(text: Column, items: list[Item], coverage: float) -> Column:
-    seeds = np.concatenate([_windows(i.words, SEED_WORDS) for i in items])
-    owner = np.repeat(np.arange(len(items)), [len(i.words) - SEED_WORDS + 1 for i in items])
+    sizes = np.array([len(i.words) for i in items])
+    runs = [_windows(i.words, TILE_WORDS) for i in items]
+    seeds = np.concatenate(runs)
+    # Words of all items are numbered through; a seed tells its first one.
+    first = np.concatenate([start + np.arange(len(r)) for start, r in zip(np.cumsum(sizes) - sizes, runs)])
+    owner = np.repeat(np.arange(len(items)), sizes)
     order = np.argsort(seeds, kind="stable")
-    seeds, owner = seeds[order], owner[order]
+    seeds, first = seeds[order], first[order]
+
+    def candidates(found: np.ndarray) -> list[int]:
+        """Items of which the shared seeds cover enough words for a leak."""
+        low, high = np.searchsorted(seeds, found), np.searchsorted(seeds, found, "right")
+        at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+        covered = np.unique(first[at][:, None] + np.arange(TILE_WORDS))
+        numbers, words = np.unique(owner[covered], return_counts=True)
+        return numbers[words >= coverage * sizes[numbers]].tolist()
 
     def leaks(words: np.ndarray, hits: np.ndarray, windows: np.ndarray) -> list[dict]:
-        low, high = np.searchsorted(seeds, windows[hits]), np.searchsorted(seeds, windows[hits], "right")
         found = []
-        wanted = np.unique(np.concatenate([owner[a:b] for a, b in zip(low, high)]))
-        for number in wanted.tolist():
+        for number in candidates(np.unique(windows[hits])):
             item = items[number]
-            own = np.array([number in owner[a:b] for a, b in zip(low.tolist(), high.tolist())])
-            # Words around the shared runs, as far as the item could reach.
-            near = np.zeros(len(words) + 1, np.int64)
-            np.add.at(near, np.maximum(hits[own] - len(item.words), 0), 1)
-            np.add.at(near, np.minimum(hits[own] + SEED_WORDS + len(item.words), len(words)), -1)
-            places = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+            # Tiles consist of seeds, so the words of the shared ones are all that matters.
+            shared = hits[np.isin(windows[hits], runs[number])]
+            places = np.unique(shared[:, None] + np.arange(TILE_WORDS))
             # Stretches are kept apart by a word that no item has.
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
             joined, where = np.insert(words[places], gaps, np.uint64(0)), np.insert(places, gaps, -1)
@@ -135,11 +141,11 @@ def _leaks_of_block(text: Column, items: list[Item], coverage: float) -> Column:
         out = []
         for chunk in chunks(pc.utf8_lower(texts)):
             hashes, first = terms(chunk)
-            windows = _windows(hashes, SEED_WORDS)
+            windows = _windows(hashes, TILE_WORDS)
             at = np.minimum(np.searchsorted(seeds, windows), len(seeds) - 1)
             hits = np.flatnonzero(seeds[at] == windows)
             for a, b in zip(first.tolist(), first[1:].tolist()):
-                own = hits[np.searchsorted(hits, a):np.searchsorted(hits, max(a, b - SEED_WORDS + 1))] - a
+                own = hits[np.searchsorted(hits, a):np.searchsorted(hits, max(a, b - TILE_WORDS + 1))] - a
                 out.append(leaks(hashes[a:b], own, windows[a:b]) if len(own) else [])
         return pa.array(out, _LEAKS_TYPE)
 

@@ -8,7 +8,6 @@ trained model is one score per bucket and language, and scoring is a sum.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.spans import LOWER, Chunk, chunks
-from meteolake.llm.staging import bounded_sample
+from meteolake.llm.staging import bounded_sample, fitted_in_a_task
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
 
-_has_letter = re.compile(r"[^\W\d_]").search
 #: ASCII that is no letter counts as a space, so that punctuation says nothing.
 _LETTERS = LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
@@ -107,7 +105,7 @@ def fit_language_model(shares: list[bytes], labels: list[str], *, width: int = 1
 def train_language_model(docs: DataFrame, rows: int = 4000) -> LanguageModel:
     """Learn the languages in column ``lang`` from about ``rows`` documents.
 
-    Only their bucket shares reach the driver, at most 32 KB per document.
+    One task trains on their bucket shares, at most 32 KB per document.
     Without any text of known language, the model accepts every text as ``und``.
     """
     @F.arrow_udf("binary")
@@ -115,13 +113,14 @@ def train_language_model(docs: DataFrame, rows: int = 4000) -> LanguageModel:
         return pa.array(list(subword_shares(texts)), pa.binary())
 
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sample = bounded_sample(known, rows, F.col("lang"), "doc_id", "text") \
-        .select("lang", packed("text").alias("shares")).toArrow()
-    if not sample.num_rows:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
-    # Sorted, so that the model does not depend on the order in which tasks end.
-    shares, langs = zip(*sorted(zip(sample["shares"].to_pylist(), sample["lang"].to_pylist())))
-    return fit_language_model(list(shares), list(langs))
+    def fit(sample: pa.Table) -> LanguageModel:
+        # Sorted, so that the model does not depend on the order in which rows arrive.
+        shares, langs = zip(*sorted(zip(sample["shares"].to_pylist(), sample["lang"].to_pylist())))
+        return fit_language_model(list(shares), list(langs))
+
+    sample = bounded_sample(known, rows, F.col("lang"), "doc_id", "text").select("lang", packed("text").alias("shares"))
+    return fitted_in_a_task(sample, fit) or LanguageModel(
+        [UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -141,7 +140,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             chance = _softmax((sums / (2 * np.diff(chunk.starts))[:, None] + model.bias) / model.temperature)
             langs += [model.labels[i] for i in chance.argmax(axis=1)]
             scores += chance.max(axis=1).tolist()
-        known = [bool(t and _has_letter(t)) for t in texts.to_pylist()]
+        known = [any(map(str.isalpha, t or "")) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(
             [pa.array([l if k else UNKNOWN for l, k in zip(langs, known)], pa.string()),
              pa.array([s if k else 0.0 for s, k in zip(scores, known)], pa.float64()),

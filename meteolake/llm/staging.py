@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +45,18 @@ def bounded_sample(df: DataFrame, rows: int, stratum: Column, *keys: str) -> Dat
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of an id written as text, modulo ``divisor``: a stable fold number."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def fitted_in_a_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """The result of ``fit`` on a bounded sample, computed by one task; None without rows.
+
+    The driver then needs memory for the result only.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if sum(map(len, found)):
+            result = pickle.dumps(fit(pa.Table.from_batches(found)))
+            yield pa.RecordBatch.from_arrays([pa.array([result], pa.binary())], names=["result"])
+
+    row = sample.repartition(1).mapInArrow(run, "result binary").first()
+    return pickle.loads(row["result"]) if row else None

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.spans import LOWER, Chunk, chunks, hash_spans
-from meteolake.llm.staging import bounded_sample, staged
+from meteolake.llm.staging import bounded_sample, fitted_in_a_task, staged
 
 #: Insults in English, German, French and Spanish.
 INSULTS = """
@@ -244,10 +244,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 16_000)
             out[rows] = text_features(texts.take(pa.array(rows)), lexicons[fold])
         return pa.array(list(out), pa.list_(pa.float64()))
 
-    sample = known.select("doc_id", "toxic", features("text", "fold").alias("x")).toPandas()
-    x = np.stack(sample["x"])
-    order = np.lexsort([*x.T, sample["toxic"], sample["doc_id"]])
-    return fit_toxicity_model(x[order], sample["toxic"].to_numpy()[order], lexicons[-1])
+    def fit(sample: pa.Table) -> ToxicityModel:
+        ids, toxic = (sample[c].to_numpy() for c in ("doc_id", "toxic"))
+        x = np.stack(sample["x"].to_numpy())
+        order = np.lexsort([*x.T, toxic, ids])
+        return fit_toxicity_model(x[order], toxic[order], lexicons[-1])
+
+    return fitted_in_a_task(known.select("doc_id", "toxic", features("text", "fold").alias("x")), fit)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
