@@ -1,17 +1,16 @@
 """Exact top-k BM25 search with block-max pruning over sharded indexes.
 
-Each shard is an inverted index of some thousand documents.  Blocks of queries
-meet the shards one by one.  Rare terms are scored from their postings.  For
-frequent terms, the highest impact in each block of documents bounds what they
-can add; only blocks that could still enter a query's current top k are scored.
-Term weights come from the whole corpus, so that shard results merge exactly.
+Each shard is an inverted index of some thousand documents, numbered so that
+similar documents share a block.  The highest impact of a term in each block
+bounds what the term can add there.  Postings are read only in blocks whose
+bound could still bring a document into a query's current top k.  Term weights
+come from the whole corpus, so that shard results merge exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,13 @@ from pyspark.sql.window import Window
 from meteolake.llm.spans import chunks, terms
 from meteolake.llm.staging import staged
 
-SHARD_DOCUMENTS = 4096
-SHARDS_AT_ONCE = 16     #: shards that one task searches, keeping its thresholds
-QUERY_BLOCK = 512
+SHARD_DOCUMENTS = 8192      #: at most 65,536
+SHARD_POSTINGS = 2_000_000  #: a shard ends with the document that reaches this
+QUERIES_AT_ONCE = 4096      #: queries for which a shard is opened once
+QUERY_BLOCK = 256
 BLOCK_DOCUMENTS = 64
-FREQUENT = 1 / 32       #: share of a shard's documents that makes a term frequent
+FREQUENT = 1 / 64           #: share of a shard's documents from which a term's impacts form a full column
+FEATURES = 128
 K1, B = 1.2, 0.75
 
 _SHARD = "docs binary, lengths binary, terms binary, ends binary, places binary, counts binary"
@@ -41,34 +42,63 @@ def _counted(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.unique(hashes[a:b], return_counts=True)
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """Inverted indexes of up to ``SHARD_DOCUMENTS`` rows each, as packed arrays."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found = [], []
-
-        def shard() -> pa.RecordBatch:
-            sizes = [len(t) for t, _ in found]
-            term, count = (np.concatenate(x) for x in zip(*found))
-            place = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
-            order = np.argsort(term, kind="stable")
-            names, starts = np.unique(term[order], return_index=True)
-            arrays = [np.array(ids, np.int64), np.array([c.sum() for _, c in found], np.int64), names,
-                      np.append(starts[1:], len(term)).astype(np.int64)[:len(names)], place[order],
-                      count[order].astype(np.uint32)]
-            return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
-                                              names=[c.split()[0] for c in _SHARD.split(", ")])
+def _similar_order(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """An order of ``count`` rows with weighted terms in which neighbours are alike.
 
+    Terms are hashed to few features.  The rows are halved along the direction in
+    which they differ most, and so are the halves, down to single blocks.
+    """
+    feature = (terms.view(np.uint64) >> np.uint64(20)).astype(np.int64) % FEATURES
+    vectors = np.bincount(rows * FEATURES + feature, weights, count * FEATURES).reshape(count, FEATURES)
+
+    def halved(part: np.ndarray) -> np.ndarray:
+        if len(part) <= BLOCK_DOCUMENTS:
+            return part
+        centred = vectors[part] - vectors[part].mean(axis=0)
+        direction = centred[np.argmax(np.square(centred).sum(axis=1))]
+        for _ in range(5):
+            direction = centred.T @ (centred @ direction)
+            direction /= np.linalg.norm(direction) or 1
+        part = part[np.argsort(centred @ direction, kind="stable")]
+        middle = -(-len(part) // (2 * BLOCK_DOCUMENTS)) * BLOCK_DOCUMENTS
+        return np.concatenate([halved(part[:middle]), halved(part[middle:])])
+
+    return halved(np.arange(count))
+
+
+def _packed_shard(ids: list[int], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The index of documents given by their distinct terms and how often they occur."""
+    term, count = (np.concatenate(x) for x in zip(*found))
+    place = np.repeat(np.arange(len(ids)), [len(t) for t, _ in found])
+    order = _similar_order(place, term, np.sqrt(count), len(ids))
+    place = np.argsort(order)[place].astype(np.uint16)
+    lengths = np.array([c.sum() for _, c in found], np.int64)[order]
+    postings = np.lexsort((place, term))
+    names, starts = np.unique(term[postings], return_index=True)
+    arrays = [np.array(ids, np.int64)[order], lengths, names, np.append(starts[1:], len(term)).astype(np.int64)[:len(names)],
+              place[postings], count[postings].astype(np.uint32)]
+    return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
+                                      names=[c.split()[0] for c in _SHARD.split(", ")])
+
+
+def build_index(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+    """Inverted indexes of up to ``shard_documents`` rows each, as packed arrays."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, postings = [], [], 0
         for batch in batches:
             for doc, counted in zip(batch.column(0).to_pylist(), _counted(batch.column(1))):
                 ids.append(doc)
                 found.append(counted)
-                if len(ids) == SHARD_DOCUMENTS:
-                    yield shard()
-                    ids, found = [], []
+                postings += len(counted[0])
+                if len(ids) == shard_documents or postings >= SHARD_POSTINGS:
+                    yield _packed_shard(ids, found)
+                    ids, found, postings = [], [], 0
         if ids:
-            yield shard()
+            yield _packed_shard(ids, found)
 
-    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(build, _SHARD)
+    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    # Small input partitions are read together, so that they do not become small shards.
+    return docs.coalesce(max(1, math.ceil(docs.count() / shard_documents))).mapInArrow(build, _SHARD)
 
 
 def _document_frequencies(index: DataFrame) -> DataFrame:
@@ -83,7 +113,7 @@ def _document_frequencies(index: DataFrame) -> DataFrame:
 
 
 def _query_blocks(queries: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
-    """Queries with weighted terms, packed in blocks of ``QUERY_BLOCK``."""
+    """Queries with weighted terms, up to ``QUERIES_AT_ONCE`` in a row, similar ones side by side."""
     @F.arrow_udf("array<struct<term: long, times: long>>")
     def counted(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("term", pa.int64()), ("times", pa.int64())])
@@ -100,111 +130,140 @@ def _query_blocks(queries: DataFrame, frequencies: DataFrame, documents: int) ->
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_BLOCK):
-                part = batch.slice(at, QUERY_BLOCK)
-                flat = part.column(1).flatten()
-                arrays = [part.column(0).to_numpy(), np.asarray(pc.list_value_length(part.column(1)), np.int64),
-                          flat.field(0).to_numpy(), flat.field(1).to_numpy()]
-                yield pa.RecordBatch.from_arrays([pa.array([np.ascontiguousarray(a).tobytes()], pa.binary()) for a in arrays],
+            for at in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                part = batch.slice(at, QUERIES_AT_ONCE)
+                sizes, flat = np.asarray(pc.list_value_length(part.column(1)), np.int64), part.column(1).flatten()
+                names, weights = flat.field(0).to_numpy(), flat.field(1).to_numpy()
+                order = _similar_order(np.repeat(np.arange(len(sizes)), sizes), names, weights, len(sizes))
+                moved = spread((np.cumsum(sizes) - sizes)[order], sizes[order])
+                arrays = [part.column(0).to_numpy()[order], sizes[order], names[moved], weights[moved]]
+                yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
                                                  names=["queries", "sizes", "query_terms", "weights"])
 
-    return rows.mapInArrow(pack, "queries binary, sizes binary, query_terms binary, weights binary")
+    return rows.repartition(max(1, math.ceil(queries.count() / QUERIES_AT_ONCE))) \
+        .mapInArrow(pack, "queries binary, sizes binary, query_terms binary, weights binary")
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All integers of the ranges that begin at ``starts`` and have ``sizes``."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
 
 
 class _Shard:
-    """An opened shard with impacts, and block maxima of its frequent terms."""
+    """An opened shard.  A run is the part of a term's postings that lies in one block."""
 
-    def __init__(self, row: dict, average: float):
+    def __init__(self, row: dict[str, pa.Buffer], average: float):
         read = lambda name, kind: np.frombuffer(row[name], kind)
         self.docs, lengths, self.terms = read("docs", np.int64), read("lengths", np.int64), read("terms", np.int64)
         self.order = np.argsort(self.terms)
-        self.ends = read("ends", np.int64)
-        self.starts = np.append(0, self.ends[:-1])
-        self.places = read("places", np.uint16).astype(np.int64)
+        ends, self.places = read("ends", np.int64), read("places", np.uint16)
+        sizes = np.diff(ends, prepend=0)
         times = read("counts", np.uint32).astype(np.float64)
-        self.impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.places] / average))
-        frequent = np.flatnonzero(self.ends - self.starts > FREQUENT * len(self.docs))
+        impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.places] / average))
+        self.impacts = impacts.astype(np.float32)
+
+        self.blocks = -(-len(self.docs) // BLOCK_DOCUMENTS)
+        block = self.places // BLOCK_DOCUMENTS
+        begins = np.diff(block, prepend=0) != 0
+        begins[(ends - sizes)] = True
+        self.run_start = np.flatnonzero(begins)
+        self.run_size = np.diff(self.run_start, append=len(block))
+        self.run_block = block[self.run_start].astype(np.int64)
+        self.run_best = np.maximum.reduceat(self.impacts, self.run_start) if len(block) else np.empty(0)
+        self.first_run = np.searchsorted(self.run_start, ends - sizes)
+        self.runs = np.diff(self.first_run, append=len(self.run_start))
+
+        frequent = np.flatnonzero(sizes > FREQUENT * len(self.docs))
         self.column = np.full(len(self.terms), -1)
         self.column[frequent] = np.arange(len(frequent))
-        sizes = (self.ends - self.starts)[frequent]
-        at = spread(self.starts[frequent], sizes)
-        blocks = -(-len(self.docs) // BLOCK_DOCUMENTS)
-        self.dense = np.zeros((blocks * BLOCK_DOCUMENTS, len(frequent)))
-        self.dense[self.places[at], np.repeat(np.arange(len(frequent)), sizes)] = self.impacts[at]
-        self.best = self.dense.reshape(blocks, BLOCK_DOCUMENTS, -1).max(axis=1)
+        at = spread((ends - sizes)[frequent], sizes[frequent])
+        self.dense = np.zeros((self.blocks * BLOCK_DOCUMENTS, len(frequent)), np.float32)
+        self.dense[self.places[at], np.repeat(np.arange(len(frequent)), sizes[frequent])] = self.impacts[at]
+        self.best = self.dense.reshape(self.blocks, BLOCK_DOCUMENTS, -1).max(axis=1)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """Numbers of the given terms, -1 for terms the shard does not have."""
+        if not len(self.terms):
+            return np.full(len(wanted), -1)
         at = self.order[np.minimum(np.searchsorted(self.terms, wanted, sorter=self.order), len(self.terms) - 1)]
         return np.where(self.terms[at] == wanted, at, -1)
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All integers of the ranges that begin at ``starts`` and have ``sizes``."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
-class _Best(NamedTuple):
-    """The best documents so far of each query in a block."""
+class _Best:
+    """The ``k`` best documents so far of each query, best first; free places score 0."""
 
-    query: np.ndarray
-    doc: np.ndarray
-    score: np.ndarray
+    def __init__(self, queries: int, k: int):
+        self.score, self.doc = np.zeros((queries, k)), np.full((queries, k), np.iinfo(np.int64).max)
 
-    def merged(self, query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> _Best:
-        query, doc, score = (np.concatenate(x) for x in zip(self, (query, doc, score)))
-        order = np.lexsort((doc, -score, query))
-        first = np.searchsorted(query[order], query[order])
-        order = order[np.arange(len(order)) - first < k]
-        return _Best(query[order], doc[order], score[order])
+    def merge(self, rows: np.ndarray, docs: np.ndarray, score: np.ndarray) -> None:
+        """Offer the same ``docs`` to several queries, with a row of scores for each."""
+        score = np.hstack([self.score[rows], score])
+        doc = np.hstack([self.doc[rows], np.broadcast_to(docs, (len(rows), len(docs)))])
+        order = np.lexsort((doc, -score))[:, :self.score.shape[1]]
+        self.score[rows], self.doc[rows] = np.take_along_axis(score, order, 1), np.take_along_axis(doc, order, 1)
 
-    def thresholds(self, queries: int, k: int) -> np.ndarray:
-        """Each query's k-th best score, 0 while it has fewer."""
-        full = np.bincount(self.query, minlength=queries) == k
-        least = np.full(queries, np.inf)
-        np.minimum.at(least, self.query, self.score)
-        return np.where(full, least, 0)
 
+def _search(shard: _Shard, sizes: np.ndarray, names: np.ndarray, weights: np.ndarray, best: _Best, first: int) -> int:
+    """Merge a shard's documents into the results of a block of queries, which begin at row ``first``.
 
-def _search(shard: _Shard, sizes: np.ndarray, names: np.ndarray, weights: np.ndarray, best: _Best, k: int) -> _Best:
-    """Merge a shard's best documents into those of a block of queries."""
+    Returns how many pairs of a query and a block of documents were scored.
+    """
     query, number = np.repeat(np.arange(len(sizes)), sizes), shard.find(names)
     query, weights, number = query[number >= 0], weights[number >= 0], number[number >= 0]
     column = shard.column[number]
     frequent = column >= 0
     heavy = np.zeros((len(sizes), shard.dense.shape[1]))
     heavy[query[frequent], column[frequent]] = weights[frequent]
-    number, query, weights = number[~frequent], query[~frequent], weights[~frequent]
-    counts = shard.ends[number] - shard.starts[number]
-    at, width = spread(shard.starts[number], counts), len(shard.dense)
-    rare = np.bincount(np.repeat(query, counts) * width + shard.places[at], np.repeat(weights, counts) * shard.impacts[at],
-                       len(sizes) * width).reshape(len(sizes), -1, BLOCK_DOCUMENTS)
-    bound = heavy @ shard.best.T + rare.max(axis=2)
+
+    number, runs = number[~frequent], shard.runs[number[~frequent]]
+    run = spread(shard.first_run[number], runs)
+    order = np.argsort(shard.run_block[run], kind="stable")
+    run, query, weights = run[order], np.repeat(query[~frequent], runs)[order], np.repeat(weights[~frequent], runs)[order]
+    edges = np.searchsorted(shard.run_block[run], np.arange(shard.blocks + 1))
+    bound = heavy @ shard.best.T + np.bincount(query * shard.blocks + shard.run_block[run], weights * shard.run_best[run],
+                                               len(sizes) * shard.blocks).reshape(len(sizes), -1)
+    # Single-precision sums rule out most documents; this share of a bound exceeds their error.
+    light, error = heavy.astype(np.float32), (heavy.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    scored = 0
     # The most promising blocks come first: they raise the thresholds for the others.
-    for block in np.argsort(-bound.max(axis=0), kind="stable").tolist():
-        least = best.thresholds(len(sizes), k)
-        rows = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= least - 1e-6))
-        if len(rows):
-            docs = slice(block * BLOCK_DOCUMENTS, (block + 1) * BLOCK_DOCUMENTS)
-            # Rounding makes equal texts equal, in whatever order their terms were added.
-            score = np.round(rare[rows, block] + heavy[rows] @ shard.dense[docs].T, 6)
-            hit, doc = np.nonzero((score > 0) & (score >= least[rows, None] - 1e-6))
-            best = best.merged(rows[hit], shard.docs[docs][doc], score[hit, doc], k)
-    return best
-
-
-def top_documents(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
+    for block in np.argsort(-bound.sum(axis=0), kind="stable").tolist():
+        least = best.score[first:first + len(sizes), -1] - 1e-6
+        rows = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= least))
+        if not len(rows):
+            continue
+        scored += len(rows)
+        docs = slice(block * BLOCK_DOCUMENTS, (block + 1) * BLOCK_DOCUMENTS)
+        row = np.full(len(sizes), -1)
+        row[rows] = np.arange(len(rows))
+        here = np.arange(edges[block], edges[block + 1])
+        here = here[row[query[here]] >= 0]
+        size = shard.run_size[run[here]]
+        at = spread(shard.run_start[run[here]], size)
+        rare = np.bincount(np.repeat(row[query[here]], size) * BLOCK_DOCUMENTS + shard.places[at] % BLOCK_DOCUMENTS,
+                           np.repeat(weights[here], size) * shard.impacts[at], len(rows) * BLOCK_DOCUMENTS)
+        rare, ids, dense = rare.reshape(len(rows), -1), shard.docs[docs], shard.dense[docs]
+        floor = np.maximum(least[rows] - error * bound[rows, block], 0)
+        near = (rare + light[rows] @ dense.T > floor[:, None]).any(axis=1)
+        rows = rows[near]
+        # Rounding makes equal texts equal, in whatever order their terms were added.
+        score = np.round(rare[near] + heavy[rows] @ dense.T.astype(np.float64), 6)[:, :len(ids)]
+        better = (score >= np.maximum(least[rows], 1e-6)[:, None]).any(axis=1)
+        best.merge(first + rows[better], ids, score[better])
+    return scored
+
+
+def top_documents(queries: DataFrame, docs: DataFrame, k: int = 10, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """The ``k`` best documents of every query: query_id, doc_id, score, rank.
 
     Both tables have ``doc_id`` and ``text``; whole texts are queries.  A query
     that is also a document finds itself.  Equal scores are ranked by id.
     Documents sharing no term with a query are never returned; null ids are left
-    out, and rows repeating a query's id form one query.
+    out, and rows repeating a query's id form one query.  A term's impact on a
+    document is kept in single precision.
     """
-    index = staged(build_index(docs), "index")
-    size = index.select(F.sum(F.length("docs")) / 8, F.count("*")).first()
-    documents, shards = int(size[0] or 0), size[1]
+    index = staged(build_index(docs, shard_documents), "index", rows_per_file=1)
+    documents = int(index.select(F.sum(F.length("docs")) / 8).first()[0] or 0)
 
     def total_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,30 +272,30 @@ def top_documents(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame
 
     words = index.select("lengths").mapInArrow(total_length, "n long").agg(F.sum("n")).first()[0] or 0
     average = max(1, words) / max(1, documents)
-    blocks = staged(_query_blocks(queries.where(F.col("doc_id").isNotNull()), _document_frequencies(index), documents),
-                    "queries")
+    asked = staged(_query_blocks(queries.where(F.col("doc_id").isNotNull()), _document_frequencies(index), documents),
+                   "queries", rows_per_file=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        empty = _Best(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        block, best = None, empty
-
-        def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(block, np.int64)[best.query]), pa.array(best.doc), pa.array(best.score)],
-                names=["query_id", "doc_id", "score"])
-
+        found: dict[bytes, _Best] = {}
         for batch in batches:
-            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                if row["queries"] != block:
-                    if block is not None:
-                        yield result()
-                    block, best = row["queries"], empty
-                best = _search(_Shard(row, average), np.frombuffer(row["sizes"], np.int64),
-                               np.frombuffer(row["query_terms"], np.int64), np.frombuffer(row["weights"]), best, k)
-        if block is not None:
-            yield result()
-
-    # Every block of queries has to meet every shard; both are single packed rows.
-    met = blocks.crossJoin(index.coalesce(max(1, math.ceil(shards / SHARDS_AT_ONCE))))
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_buffer() for name in batch.schema.names}
+                shard, sizes = _Shard(row, average), np.frombuffer(row["sizes"], np.int64)
+                names, weights = np.frombuffer(row["query_terms"], np.int64), np.frombuffer(row["weights"])
+                ends = np.append(0, np.cumsum(sizes))
+                # Thresholds carry over to the next shard that this task searches.
+                best = found.setdefault(row["queries"].to_pybytes(), _Best(len(sizes), k))
+                for at in range(0, len(sizes), QUERY_BLOCK):
+                    part = sizes[at:at + QUERY_BLOCK]
+                    terms_of = slice(ends[at], ends[at + len(part)])
+                    _search(shard, part, names[terms_of], weights[terms_of], best, at)
+        for ids, best in found.items():
+            query, place = np.nonzero(best.score)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(ids, np.int64)[query]), pa.array(best.doc[query, place]),
+                 pa.array(best.score[query, place])], names=["query_id", "doc_id", "score"])
+
+    # Every query has to meet every shard; both sides are few packed rows.
+    met = index.crossJoin(asked)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return met.mapInArrow(search, "query_id long, doc_id long, score double").withColumn("rank", rank).where(F.col("rank") <= k)

@@ -15,14 +15,15 @@ from meteolake.session import new_work_dir
 _UNITS = 1 << 30
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write a frame to the shared work area and read it back.
 
     Later steps then start from files that survive lost executors, instead of
-    repeating the work behind the frame.
+    repeating the work behind the frame.  Rows of many megabytes need
+    ``rows_per_file``, since readers hold several rows of a file at once.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
