@@ -14,7 +14,7 @@ import rows
 from meteolake.operators.aggregates import daily_stats, observation_versions, order_daily, stale_dates
 from meteolake.operators.matching import nearest_places
 from meteolake.operators.transforms import union_silver_feeds
-from meteolake.plans import raw
+from meteolake.plans import raw, recovery
 from meteolake.plans.api import polls_to_daily_gold_job
 from meteolake.plans.gold import DailyGoldTotals, hourly_gold
 from meteolake.schemas import RAW_DOCUMENT_SCHEMA, SILVER_BATCH_SCHEMA, SILVER_STREAM_SCHEMA
@@ -131,3 +131,23 @@ def test_nearest_places_equal_brute_force(spark, count):
     expected = {(i, j) for i, a in enumerate(where)
                 for j in sorted((j for j in range(count) if j != i), key=lambda j: (round(apart(a, where[j]), 12), j))[:3]}
     assert {tuple(r) for r in nearest_places(places).collect()} == expected
+
+
+def test_a_recovered_lake_replaces_the_old_one_only_if_every_message_is_accounted_for(spark, tmp_path, monkeypatch):
+    use_utc(spark)
+    sent = [rows.payload("A"), rows.payload("A"), rows.payload("A", temp=1.0), rows.payload(""), rows.payload(None),
+            rows.payload("A", cod=404), "cut {", rows.payload("B", dt=None), rows.payload("B", dt=None)]
+    first = rows.messages(spark, sent)
+    later = rows.messages(spark, [rows.payload("A"), rows.payload("C")], 9, ts=rows.BASE + timedelta(days=1))
+    lake = str(tmp_path / "lake")
+    account = recovery.recover_lake_job(spark, first.union(later), lake).orderBy("arrival_date").collect()
+    assert [tuple(r)[1:] for r in account] == [(9, 2, 4, 3), (2, 0, 1, 1)]
+
+    current = recovery.VersionedTable(spark, lake).current()
+    with monkeypatch.context() as patched:
+        patched.setattr(recovery, "hourly_gold", lambda silver: hourly_gold(silver.where("city = 'A'")))
+        with pytest.raises(ValueError, match="5 observations, but Gold measured 1"):
+            recovery.recover_lake_job(spark, first.union(later), lake)
+    assert recovery.VersionedTable(spark, lake).current() == current
+    assert recovery.recover_lake_job(spark, first.limit(0), lake).isEmpty()
+    assert recovery.VersionedTable(spark, lake).current().number == current.number + 1
