@@ -22,8 +22,10 @@ END_ID = 2
 
 URL_RULES = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
              url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
-#: Parts of host names that put a host on the block list.
+#: Parts of host names that put a page on the block list.
 BLOCKED_HOSTS = r"(^|[.-])(ads|adult|bets|casino|pills|spam)([.-]|$)"
+#: So do this many runs of marks, as broken or generated text has them.
+MARKS, MOST_MARKS = r"[#%*$]{3}", 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,9 +60,20 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.token_counts(table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
 
 
+def unwanted_pages(pages: DataFrame) -> DataFrame:
+    """The URLs of pages on unwanted hosts or with text that is littered with marks."""
+    unwanted = url_filter.url_host(F.col("url")).rlike(BLOCKED_HOSTS) | (F.regexp_count("html", F.lit(MARKS)) > MOST_MARKS)
+    return pages.where(unwanted).select("url")
+
+
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each web page's URL is allowed or blocked, and by which rule."""
-    return url_filter.judged_urls(table(spark, tables_dir, "pages"), F.col("host").rlike(BLOCKED_HOSTS), URL_RULES)
+    """Whether each web page's URL is allowed or blocked, and by which rule.
+
+    The block list holds the URLs of unwanted pages.  It also blocks other
+    copies of such a page, whatever their scheme, query string or fragment.
+    """
+    pages = table(spark, tables_dir, "pages")
+    return url_filter.judged_urls(pages, unwanted_pages(pages), URL_RULES)
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ The first filter holds the listed keys.  Over the complete set of keys the
 corpus can ask for, its false positives are known, so a second filter holds
 those; a third holds the listed keys the second wrongly accepts, and so on
 until a level has no false positive left.  A key's first rejecting level then
-tells exactly whether it is listed.  The filters are small enough to go along
-with the scan, which needs no join.
+tells exactly whether it is listed.  The filters go along with the scan, which
+needs no join.  Keys of a long list are dealt to several cascades, so that no
+single filter outgrows a row.
 
 Everything here is built from Spark's own expressions.
 """
@@ -13,6 +14,7 @@ Everything here is built from Spark's own expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.staging import staged
 
-#: Filters up to this size are carried by the scan; longer lists are joined.
-MAX_FILTER_BYTES = 64 << 20
+#: About as many listed keys share a cascade, whose largest filter then takes up to 24 MB.
+KEYS_PER_CASCADE = 8_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -116,22 +118,51 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
     return answer
 
 
-def judged_urls(pages: DataFrame, listed: Column, rules: list[Rule]) -> DataFrame:
+def url_key(host: Column, path: Column) -> Column:
+    """What lists hold of a URL: its host and path, without scheme, query and fragment."""
+    return F.concat(host, path)
+
+
+def _cascade_of(key: Column, cascades: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(cascades))
+
+
+def listed_among(keys: DataFrame, listed: DataFrame, keys_per_cascade: int = KEYS_PER_CASCADE) -> Callable[[Column], Column]:
+    """A condition telling whether a key is listed, exact for all keys of ``keys``.
+
+    Both tables have one column ``key``.  Null keys are not listed.
+    """
+    marked = keys.select("key", F.lit(True).alias("asked"), F.lit(False).alias("listed")) \
+        .union(listed.select("key", F.lit(False), F.lit(True))).where(F.col("key").isNotNull())
+    universe = staged(marked.groupBy("key").agg(F.bool_or("asked").alias("asked"), F.bool_or("listed").alias("listed"))
+                      .where("asked").select("key", "listed"), "keys")
+    count = max(1, math.ceil(universe.where("listed").count() / keys_per_cascade))
+    cascades = [filter_cascade(universe.where(_cascade_of(F.col("key"), count) == i)) for i in range(count)]
+
+    def condition(key: Column) -> Column:
+        answer = F.lit(False)
+        for i, levels in enumerate(cascades):
+            answer = F.when(_cascade_of(key, count) == i, is_listed(key, levels)).otherwise(answer)
+        return key.isNotNull() & answer
+
+    return condition
+
+
+def judged_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per page: host, path, the longest fitting rule and the verdict.
 
-    Without a fitting rule a page is blocked if ``listed``, a condition on the
-    column ``host``, holds for its host.  Null or unusual URLs have an empty
-    host, which is looked up like any other.  Repeated rows stay repeated.
+    Without a fitting rule a page is blocked if ``listed``, a table of ``url``,
+    holds a URL of the same host and path.  Null URLs and those without ``://``
+    have an empty host and path and never count as listed.  Repeated rows stay repeated.
     """
-    urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    hosts = staged(urls.select("host").distinct().select(
-        F.col("host").alias("key"), F.coalesce(listed, F.lit(False)).alias("listed")), "hosts")
-    rule = matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None)
-    if hosts.where("listed").count() * 4 > MAX_FILTER_BYTES:
-        blocked = hosts.where("listed").select(F.col("key").alias("host"), F.lit(True).alias("is_listed"))
-        urls = urls.join(blocked, "host", "left").withColumn("is_listed", F.coalesce("is_listed", F.lit(False)))
-    else:
-        urls = urls.withColumn("is_listed", is_listed(F.col("host"), filter_cascade(hosts)))
+    def parts(rows: DataFrame, *keep: str) -> DataFrame:
+        return rows.select(*keep, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+
+    key = F.nullif(url_key(F.col("host"), F.col("path")), F.lit(""))
+    urls = parts(pages, "page_id")
+    blocked = listed_among(urls.select(key.alias("key")), parts(listed).select(key.alias("key")))(key)
+    rule = matching_rule(F.col("host"), F.col("path"), rules) if rules \
+        else F.lit(None).cast("struct<rule: string, verdict: string>")
     return urls.withColumn("found", rule).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.verdict", F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"))
+        F.coalesce("found.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"))

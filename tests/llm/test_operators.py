@@ -220,12 +220,26 @@ def test_urls_are_judged_by_rule_then_list(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
              url_filter.Rule("allow", "org", "/fr/")]
-    found = url_filter.judged_urls(pages, F.col("host").startswith("spam"), rules).orderBy("page_id").collect()
+    listed = pages.where("url LIKE '%//spam%' OR url IS NULL OR url = 'no url'")
+    found = url_filter.judged_urls(pages, listed, rules).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in found[:7]] == [
         ("a.example.net", "/en/x", "example.net/en/", "allow"), ("b.net", "/de", "net/", "block"), ("b.net", "", None, "allow"),
         ("spam7.org", "/fr/", "org/fr/", "allow"), ("spam7.org", "/de", None, "block"), ("", "", None, "allow"), ("", "", None, "allow")]
     assert all((r.verdict == "block") == r.host.startswith("spam") for r in found[7:])
-    assert url_filter.judged_urls(pages.limit(0), F.col("host") == "a", rules).count() == 0
+    assert url_filter.judged_urls(pages.limit(0), listed, rules).count() == 0
+    assert url_filter.judged_urls(pages, listed.limit(0), []).where("verdict = 'block' OR rule IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("keys_per_cascade", [700, 1_000_000])
+def test_long_lists_equal_a_set_lookup(spark, keys_per_cascade):
+    keys = spark.range(20_000).select(F.concat(F.lit("h"), F.col("id") % 50, F.lit(".org/"), "id").alias("key"))
+    keys = keys.union(keys.limit(30)).union(spark.sql("SELECT CAST(NULL AS string)"))
+    # Some listed keys are never asked for, some twice, and one is null.
+    listed = keys.where("xxhash64(key) % 7 = 0 OR key IS NULL").union(spark.range(500).select(F.col("id").cast("string")))
+    expected = {r.key for r in listed.collect()} - {None}
+    is_listed = url_filter.listed_among(keys, listed, keys_per_cascade)
+    found = keys.select("key", is_listed(F.col("key")).alias("listed")).collect()
+    assert len(found) == 20_031 and all(r.listed == (r.key in expected) for r in found)
 
 
 def test_held_out_languages_and_toxicity(spark, data_root, nothing):
