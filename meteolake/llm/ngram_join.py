@@ -136,7 +136,12 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
              pa.array(rare, pa.int64())],
             ["n", "node", "group", "prefix", "sketch", "rare"])
 
-    return docs.select(F.col("doc_id").cast("long"), summary("text").alias("s")).select("doc_id", "s.*")
+    return _keyed(docs).select("doc_id", "text_hash", summary("text").alias("s")).select("doc_id", "text_hash", "s.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with what finds them again: their id, and a hash for repeated and missing ids."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
 def _buckets(rows: DataFrame, percent: int) -> DataFrame:
@@ -165,12 +170,15 @@ def _full_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
 
-    # A repeated id may stand for several texts: the size and node tell them apart again.
-    wanted = staged(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted")
+    known = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+    wanted = staged(rows.join(nodes, "node", "left_semi").groupBy("node").agg(known.alias("d")).select("node", "d.*"), "wanted")
+    named, nameless = wanted.where("NOT nameless").drop("nameless"), wanted.where("nameless").select("node", "text_hash")
     if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id") \
-        .select("node", shingles("text").alias("shingles"))
+        named = F.broadcast(named)
+    # Texts without ids are found by their hash, one of each.
+    texts = _keyed(docs).join(named, ["doc_id", "text_hash"]).select("node", "text").union(
+        _keyed(docs.where("doc_id IS NULL")).dropDuplicates(["text_hash"]).join(nameless, "text_hash").select("node", "text"))
+    return texts.select("node", shingles("text").alias("shingles"))
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -217,8 +225,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Documents link if their Jaccard similarity is at least ``percent`` hundredths;
     ``component_id`` is the smallest id reachable by links.  Documents without
-    words link with nothing.  Null ids never are a component's id unless all
-    its ids are null.
+    words link with nothing.  Documents without an id link like others; null is
+    a component's id only if all its ids are null.  Rows repeating an id are
+    documents of their own.
     """
     rows = staged(_prefixes(docs, percent), "prefixes")
     buckets = staged(_buckets(rows, percent), "buckets")

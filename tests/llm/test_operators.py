@@ -214,6 +214,19 @@ def test_damaged_records_are_located(spark, nothing):
     assert fixity.damaged_records(empty, empty).count() == 0
 
 
+def test_near_duplicates_link_through_missing_and_repeated_ids(spark):
+    def changed(seed: int, last: int) -> str:
+        """One text with other words in place of its last ones."""
+        return " ".join(sentence(seed, 100).split()[:100 - last] + [f"new{i}" for i in range(last)])
+
+    # 6 changed words leave 90 of 102 shingles shared, 12 leave 84 of 108.
+    rows = [(1, changed(50, 0)), (None, changed(50, 6)), (None, changed(50, 6)), (3, changed(50, 12)),
+            (5, changed(51, 0)), (7, changed(52, 0)), (5, changed(52, 6)), (9, changed(51, 12)), (None, changed(53, 0))]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.component_id or 0) for r in found)) == [
+        (0, 0), (0, 1), (0, 1), (1, 1), (3, 1), (5, 5), (5, 5), (7, 5), (9, 9)]
+
+
 def test_urls_are_judged_by_rule_then_list(spark):
     urls = ["HTTP://A.Example.NET/en/x?q", "http://b.net/de", "http://b.net", "x://spam7.org/fr/", "x://spam7.org/de", None,
             "no url", *(f"http://h{i}.org/" for i in range(500)), *(f"http://spam{i}.org/" for i in range(20))]
