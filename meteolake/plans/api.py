@@ -12,7 +12,7 @@ from meteolake.plans.raw import batch_to_silver_job
 from meteolake.schemas import DAILY_GOLD_SCHEMA, SILVER_BATCH_SCHEMA
 from meteolake.session import new_work_dir, path_exists, use_utc
 from meteolake.sinks.files import append_partitioned, append_table, overwrite_table, publish_messages
-from meteolake.sources.lake import read_raw_documents
+from meteolake.sources.lake import read_folders, read_raw_documents
 from meteolake.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def polls_to_daily_gold_job(spark: SparkSession, responses: DataFrame, lake: str
     land_responses_job(spark, responses, f"{lake}/landing")
     batch_to_silver_job(spark, read_raw_documents(spark, f"{lake}/landing"), f"{lake}/silver", f"{lake}/archive",
                         f"{lake}/quarantine", f"{lake}/manifest", new_work_dir(spark, "gate"))
-    silver = spark.read.schema(SILVER_BATCH_SCHEMA).parquet(f"{lake}/silver") if path_exists(spark, f"{lake}/silver") \
+    silver = read_folders(spark, f"{lake}/silver", SILVER_BATCH_SCHEMA) if path_exists(spark, f"{lake}/silver") \
         else spark.createDataFrame([], SILVER_BATCH_SCHEMA)
     # The gate lets no null city pass; an empty one has the same folder as null.
     named = silver.withColumn("city", F.coalesce("city", F.lit("")))
