@@ -89,3 +89,16 @@ def test_files_are_ingested_once_and_archived(spark, tmp_path):
     archived = {p.name: p.read_bytes() for p in (tmp_path / "archive").rglob("*.json")}
     assert len(archived) >= 4 and archived.items() <= bodies.items()
     assert not archived.keys() & {p.name for p in landing.iterdir()}
+
+
+def test_rows_of_many_small_files_are_stored_together(spark, tmp_path):
+    use_utc(spark)
+    (tmp_path / "landing").mkdir()
+    for number in range(200):
+        (tmp_path / "landing" / f"{number}.json").write_text(rows.payload("A") if number % 50 else "")
+    query = ingest_landed_files_job(spark, *[str(tmp_path / n) for n in ("landing", "table", "archive", "checkpoint")],
+                                    available_now=True)
+    query.awaitTermination()
+    table = spark.read.schema(RAW_TABLE).parquet(str(tmp_path / "table"))
+    assert table.count() == 200 and table.where("file_bytes = 0").count() == 4
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) <= 2
