@@ -17,7 +17,7 @@ from meteolake.plans.topic import hourly_gold_from_messages, silver_from_message
 from meteolake.sources.tables import read_table
 from meteolake.schemas import SILVER_STREAM_SCHEMA
 from meteolake.session import new_work_dir, use_utc
-from meteolake.sources.lake import read_silver
+from meteolake.sources.lake import read_folders
 from meteolake.sources.messages import table_message_stream
 from meteolake.streaming import gate, jobs, live as live_jobs
 
@@ -41,8 +41,7 @@ def stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-silver")
     _drain(jobs.stream_to_silver_job(_source(spark, tables_dir), f"{work}/silver",
                                      f"{work}/checkpoint", available_now=True))
-    cols = [f.name for f in SILVER_STREAM_SCHEMA.fields]
-    return read_silver(spark, f"{work}/silver").select(*cols)
+    return read_folders(spark, f"{work}/silver", SILVER_STREAM_SCHEMA)
 
 
 def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

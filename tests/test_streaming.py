@@ -137,3 +137,13 @@ def test_topic_stored_as_a_folder_is_streamed(spark, tmp_path):
         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+
+
+def test_a_micro_batch_adds_one_file_to_a_small_folder(spark, tmp_path):
+    src = tmp_path / "topic"
+    for number in range(2):
+        _drop_file(spark, src, str(number), [rows.payload(c, temp=n * 1.0) for c in "AB" for n in range(20)], 40 * number)
+        _run(jobs.stream_to_silver_job(_source(spark, src), str(tmp_path / "silver"), str(tmp_path / "c"), available_now=True))
+        for city in "AB":
+            assert len(list((tmp_path / "silver").rglob(f"city={city}/*.parquet"))) == number + 1
+    assert read_silver(spark, str(tmp_path / "silver")).count() == 80
