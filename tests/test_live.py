@@ -128,6 +128,16 @@ def test_a_running_gate_judges_minutes_once_they_are_over(spark, topic, tmp_path
     assert gated.routed_messages().count() == 5
 
 
+def test_a_judgement_that_is_run_again_replaces_its_files(spark, tmp_path):
+    gated = gate.GatedStream(spark, *[str(tmp_path / n) for n in ("silver", "quarantine", "verdicts", "held")])
+    minute = rows.messages(spark, [rows.payload(c, temp=n * 1.0) for c in "AB" for n in range(20)])
+    for _ in range(2):
+        gated._judge(minute, "step")
+    assert sorted(r.offset for r in gated.routed_messages().collect()) == list(range(40))
+    written = [p.name for p in (tmp_path / "silver").rglob("*") if p.is_file()]
+    assert len(written) == 2 and all(name.endswith(".parquet") for name in written)  # no checksum files, which take long
+
+
 def test_versions_switch_at_once_and_old_ones_go(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), keep=2)
     assert table.current() is None
