@@ -151,3 +151,13 @@ def test_a_recovered_lake_replaces_the_old_one_only_if_every_message_is_accounte
     assert recovery.VersionedTable(spark, lake).current() == current
     assert recovery.recover_lake_job(spark, first.limit(0), lake).isEmpty()
     assert recovery.VersionedTable(spark, lake).current().number == current.number + 1
+
+
+def test_recovered_silver_is_read_from_its_many_files_once(spark, tmp_path, monkeypatch):
+    use_utc(spark)
+    kept, account = [], recovery.account_of_messages
+    monkeypatch.setattr(recovery, "account_of_messages",
+                        lambda messages, silver: kept.append(silver) or kept.append(silver.storageLevel.useDisk) or account(messages, silver))
+    found = recovery.recover_lake_job(spark, rows.golden_messages(spark), str(tmp_path / "lake")).collect()
+    assert [tuple(r)[1:] for r in found] == [(7, 0, 6, 1)]
+    assert kept[1] and not kept[0].storageLevel.useDisk  # kept for all steps, and let go at the end
