@@ -59,6 +59,18 @@ def test_pieces_encode_like_the_library():
         assert encoder.count(pa.array(texts)).tolist() == [len(e) for e in expected]
 
 
+def test_new_words_are_encoded_together():
+    encoder = encoding.PieceEncoder(tokenizer("word_bpe_49k.json"), encoding.word_pieces)
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: encode(given.append(t) or t for t in texts)
+    rnd = random.Random(8)
+    words = ["".join(rnd.choices("abcdeé\u0301İß1\x02", k=9)) for _ in range(3000)]
+    texts = [" ".join(words[i:i + 30]) for i in range(0, 3000, 30)] + ["\x01", "a \x01 b", "c\x01", "\u0301 \u0301a", "a"]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert len(given) < 30
+
+
 def test_token_counts(docs, nothing):
     whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     found = token_counts.token_counts(docs, tokenizer("byte_bpe_50k.json")).collect()
