@@ -44,3 +44,9 @@ def test_blocks_in_another_language_are_skipped():
     terms = found[0][0].view(np.int64)
     scored = search._search(shard, np.array([len(terms)]), terms, np.ones(len(terms)), search._Best(1, 10), 0)
     assert shard.blocks == 32 and scored <= 17
+
+
+def test_long_queries_are_searched_in_smaller_groups():
+    sizes = np.array([3, 4, 0, 0, 0, 50, 2, 8, 1])
+    assert [list(p) for p in search.parts(sizes, 3, 10)] == [[0, 1, 2], [3, 4], [5], [6, 7], [8]]
+    assert list(search.parts(sizes[:0], 3, 10)) == []
